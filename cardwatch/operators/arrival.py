@@ -1,0 +1,125 @@
+"""What a long-running stream keeps when data arrives in batches.
+
+A micro-batch stream judges lateness against the watermark of the batches
+before it, so its output depends on how input was cut into batches.  These
+operators compute that output directly for any batch assignment (for
+instance the UTC hour in which the broker accepted each message): the
+watermark of batch ``b`` is the latest event time seen in batches before
+``b`` minus the allowed lateness, exactly as Spark's ``withWatermark``
+advances it.  They let an analyst audit late rows, which the stream itself
+drops silently, and replay a day of traffic without running hundreds of
+micro-batches.
+
+The per-batch watermark table has one row per batch, so it grows with the
+time span and not with the data; joining it back is left to adaptive
+execution, which broadcasts it when its measured size is small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cardwatch.config import DEFAULT_CLEANING, DEFAULT_DETECTION, CleaningRules, DetectionRules
+from cardwatch.functions.time import time_bucket, utc_hour
+from cardwatch.operators.clean import first_per_key, valid_only
+from cardwatch.operators.detect import alerts_only, flag_anomalies
+from cardwatch.schema import ALERT_COLUMNS, BRONZE_COLUMNS
+
+BATCH = "arrival_batch"
+
+
+def _lateness_micros(lateness: str) -> int:
+    amount, unit = lateness.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(float(amount) * scale * 1_000_000)
+
+
+def with_arrival_hour(parsed: DataFrame, arrival: str = "enqueued_time") -> DataFrame:
+    """Tag rows with the UTC hour of their arrival as the batch key."""
+    return parsed.withColumn(BATCH, utc_hour(arrival))
+
+
+def batch_watermarks(rows: DataFrame, lateness: str, event_time: str = "event_time") -> DataFrame:
+    """Watermark in force for each batch: max event time of earlier batches minus lateness.
+
+    Null for the first batch.  The running maximum runs over the per-batch
+    aggregate (one row per batch), never over the rows themselves.
+    """
+    per_batch = rows.groupBy(BATCH).agg(F.max(event_time).alias("_batch_max"))
+    earlier = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    running = F.max("_batch_max").over(earlier)
+    return per_batch.select(
+        BATCH, F.timestamp_micros(F.unix_micros(running) - F.lit(_lateness_micros(lateness))).alias("watermark")
+    )
+
+
+def _with_watermark(rows: DataFrame, lateness: str, event_time: str = "event_time") -> DataFrame:
+    return rows.join(batch_watermarks(rows, lateness, event_time), BATCH, "left")
+
+
+def _is_late(event_time: str = "event_time") -> F.Column:
+    return F.coalesce(F.col(event_time) <= F.col("watermark"), F.lit(False))
+
+
+def late_valid_rows(parsed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Valid rows that the silver stream drops as late, with the watermark they missed.
+
+    ``parsed`` carries ``sequence_number`` and ``arrival_batch``.  Validation
+    comes first, so invalid rows neither count as late nor move the watermark.
+    """
+    valid = valid_only(parsed, rules)
+    return (
+        _with_watermark(valid, rules.lateness)
+        .where(_is_late())
+        .select("sequence_number", "transaction_id", "event_time", "watermark")
+    )
+
+
+def silver_in_arrival_batches(
+    parsed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, keep_batch: bool = False
+) -> DataFrame:
+    """Silver as the stream keeps it: late rows dropped, each id kept once, for ever.
+
+    Among valid rows that were on time in their batch, each id keeps its
+    earliest delivery; since batches follow arrival order this is also the
+    first batch in which the id appeared on time.
+    """
+    valid = valid_only(parsed, rules)
+    on_time = _with_watermark(valid, rules.lateness).where(~_is_late())
+    columns = ["sequence_number", BATCH, *BRONZE_COLUMNS]
+    kept = first_per_key(on_time, "transaction_id", ["sequence_number"], columns)
+    return kept.select(*(([BATCH] if keep_batch else []) + BRONZE_COLUMNS))
+
+
+def alerts_in_arrival_batches(
+    silver_batches: DataFrame, rules: DetectionRules = DEFAULT_DETECTION
+) -> DataFrame:
+    """Gold alerts of a stream fed silver batch by batch.
+
+    A row is dropped when its window had already closed under the
+    detection watermark of its batch; a window is emitted only once its end
+    is at or behind the final watermark, so the newest windows stay open.
+    """
+    rows = silver_batches.withColumn("_window", time_bucket("event_time", rules.window))
+    marked = _with_watermark(rows, rules.lateness)
+    kept = marked.where(~F.coalesce(F.col("_window.end") <= F.col("watermark"), F.lit(False)))
+    final_mark = silver_batches.select(
+        F.timestamp_micros(F.unix_micros(F.max("event_time")) - F.lit(_lateness_micros(rules.lateness)))
+    ).scalar()
+    prof = kept.groupBy(F.col("_window").alias("window"), "user_id").agg(
+        F.avg("amount").alias("avg_amount"),
+        F.stddev_samp("amount").alias("std_amount"),
+        F.max("amount").alias("max_amount"),
+        F.count(F.lit(1)).alias("tx_count"),
+    )
+    closed = prof.where(F.col("window.end") <= final_mark).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "user_id",
+        "avg_amount",
+        "std_amount",
+        "max_amount",
+        "tx_count",
+    )
+    return alerts_only(flag_anomalies(closed, rules)).select(*ALERT_COLUMNS)
