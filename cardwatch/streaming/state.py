@@ -1,0 +1,56 @@
+"""Custom stateful dedup: per id, the earliest delivery wins, across batches.
+
+Spark's ``dropDuplicates`` keeps whichever copy of an id it meets first in a
+micro-batch, which depends on file and shuffle order.  When the capture
+position is known, this operator makes the survivor deterministic: within a
+batch it keeps the copy with the lowest ``sequence_number``, and the id then
+stays suppressed in every later batch and after restarts (the flag lives in
+the checkpointed state store).  Rows at or behind the watermark are dropped
+before they reach the state, as with the built-in dedup.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_STATE_SCHEMA = "kept boolean"
+
+
+def _keep_first(order: str):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cand = pdf.loc[[pdf[order].idxmin()]]
+            if best is None or cand[order].iloc[0] < best[order].iloc[0]:
+                best = cand
+        if best is not None:
+            state.update((True,))
+            yield best
+
+    return step
+
+
+def keep_earliest_delivery(stream: DataFrame, key: str = "transaction_id", order: str = "sequence_number") -> DataFrame:
+    """One row per ``key`` over the whole stream: the lowest ``order`` of its first batch.
+
+    ``stream`` must carry a watermark.  Runs as ``applyInPandasWithState``:
+    rows are shuffled by key and each key's rows of a batch arrive as Arrow
+    batches, so a key repeated many times is handled in vectorised chunks.
+    """
+    return stream.groupBy(key).applyInPandasWithState(
+        _keep_first(order),
+        outputStructType=stream.schema,
+        stateStructType=_STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
