@@ -10,6 +10,12 @@ advances it.  They let an analyst audit late rows, which the stream itself
 drops silently, and replay a day of traffic without running hundreds of
 micro-batches.
 
+``judge_lag`` picks which watermark judges lateness.  With 0, a row is late
+when it is at or behind the watermark of all earlier batches.  Spark 3.4 and
+later judge late rows against the watermark of the batch before (so that
+chained stateful operators agree) and use the newest one only to close
+windows and evict state; ``judge_lag=1`` reproduces that exactly.
+
 The per-batch watermark table has one row per batch, so it grows with the
 time span and not with the data; joining it back is left to adaptive
 execution, which broadcasts it when its measured size is small.
@@ -22,7 +28,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_CLEANING, DEFAULT_DETECTION, CleaningRules, DetectionRules
 from cardwatch.functions.time import time_bucket, utc_hour
-from cardwatch.operators.clean import first_per_key, valid_only
+from cardwatch.functions.validation import VALID_OUTCOME
+from cardwatch.operators.clean import first_per_key, with_outcome
 from cardwatch.operators.detect import alerts_only, flag_anomalies
 from cardwatch.schema import ALERT_COLUMNS, BRONZE_COLUMNS
 
@@ -40,44 +47,55 @@ def with_arrival_hour(parsed: DataFrame, arrival: str = "enqueued_time") -> Data
     return parsed.withColumn(BATCH, utc_hour(arrival))
 
 
-def batch_watermarks(rows: DataFrame, lateness: str, event_time: str = "event_time") -> DataFrame:
-    """Watermark in force for each batch: max event time of earlier batches minus lateness.
+def batch_watermarks(
+    rows: DataFrame,
+    lateness: str,
+    counts: F.Column | None = None,
+    judge_lag: int = 0,
+    event_time: str = "event_time",
+) -> DataFrame:
+    """Watermark judging each batch: max counted event time of earlier batches minus lateness.
 
-    Null for the first batch.  The running maximum runs over the per-batch
-    aggregate (one row per batch), never over the rows themselves.
+    ``counts`` says which rows advance event time (all rows by default); every
+    batch present in ``rows`` is a micro-batch, even one whose rows do not
+    count.  Null while no earlier batch had a counted row.  The running
+    maximum runs over the per-batch aggregate, never over the rows.
     """
-    per_batch = rows.groupBy(BATCH).agg(F.max(event_time).alias("_batch_max"))
-    earlier = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    moving = F.col(event_time) if counts is None else F.when(counts, F.col(event_time))
+    per_batch = rows.groupBy(BATCH).agg(F.max(moving).alias("_batch_max"))
+    earlier = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1 - judge_lag)
     running = F.max("_batch_max").over(earlier)
     return per_batch.select(
         BATCH, F.timestamp_micros(F.unix_micros(running) - F.lit(_lateness_micros(lateness))).alias("watermark")
     )
 
 
-def _with_watermark(rows: DataFrame, lateness: str, event_time: str = "event_time") -> DataFrame:
-    return rows.join(batch_watermarks(rows, lateness, event_time), BATCH, "left")
+def _valid_with_watermark(parsed: DataFrame, rules: CleaningRules, judge_lag: int) -> DataFrame:
+    tagged = with_outcome(parsed, rules)
+    marks = batch_watermarks(tagged, rules.lateness, F.col("outcome") == F.lit(VALID_OUTCOME), judge_lag)
+    valid = tagged.where(F.col("outcome") == F.lit(VALID_OUTCOME)).drop("outcome")
+    return valid.join(marks, BATCH, "left")
 
 
 def _is_late(event_time: str = "event_time") -> F.Column:
     return F.coalesce(F.col(event_time) <= F.col("watermark"), F.lit(False))
 
 
-def late_valid_rows(parsed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+def late_valid_rows(parsed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, judge_lag: int = 0) -> DataFrame:
     """Valid rows that the silver stream drops as late, with the watermark they missed.
 
     ``parsed`` carries ``sequence_number`` and ``arrival_batch``.  Validation
     comes first, so invalid rows neither count as late nor move the watermark.
     """
-    valid = valid_only(parsed, rules)
     return (
-        _with_watermark(valid, rules.lateness)
+        _valid_with_watermark(parsed, rules, judge_lag)
         .where(_is_late())
         .select("sequence_number", "transaction_id", "event_time", "watermark")
     )
 
 
 def silver_in_arrival_batches(
-    parsed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, keep_batch: bool = False
+    parsed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, keep_batch: bool = False, judge_lag: int = 0
 ) -> DataFrame:
     """Silver as the stream keeps it: late rows dropped, each id kept once, for ever.
 
@@ -85,15 +103,14 @@ def silver_in_arrival_batches(
     earliest delivery; since batches follow arrival order this is also the
     first batch in which the id appeared on time.
     """
-    valid = valid_only(parsed, rules)
-    on_time = _with_watermark(valid, rules.lateness).where(~_is_late())
+    on_time = _valid_with_watermark(parsed, rules, judge_lag).where(~_is_late())
     columns = ["sequence_number", BATCH, *BRONZE_COLUMNS]
     kept = first_per_key(on_time, "transaction_id", ["sequence_number"], columns)
     return kept.select(*(([BATCH] if keep_batch else []) + BRONZE_COLUMNS))
 
 
 def alerts_in_arrival_batches(
-    silver_batches: DataFrame, rules: DetectionRules = DEFAULT_DETECTION
+    silver_batches: DataFrame, rules: DetectionRules = DEFAULT_DETECTION, judge_lag: int = 0
 ) -> DataFrame:
     """Gold alerts of a stream fed silver batch by batch.
 
@@ -102,7 +119,7 @@ def alerts_in_arrival_batches(
     is at or behind the final watermark, so the newest windows stay open.
     """
     rows = silver_batches.withColumn("_window", time_bucket("event_time", rules.window))
-    marked = _with_watermark(rows, rules.lateness)
+    marked = rows.join(batch_watermarks(rows, rules.lateness, judge_lag=judge_lag), BATCH, "left")
     kept = marked.where(~F.coalesce(F.col("_window.end") <= F.col("watermark"), F.lit(False)))
     final_mark = silver_batches.select(
         F.timestamp_micros(F.unix_micros(F.max("event_time")) - F.lit(_lateness_micros(rules.lateness)))

@@ -1,0 +1,102 @@
+"""The arrival-batch operators reproduce what a real micro-batch stream keeps.
+
+Each test lands made-up bronze rows as one file per micro-batch and runs the
+real silver stream with one file per trigger, then compares with the
+batch computation of the same stream.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import time
+
+from pyspark.sql import functions as F
+
+from cardwatch.operators import arrival
+from cardwatch.schema import BRONZE_COLUMNS
+from cardwatch.sources.tables import Layout, read_table, read_table_stream, run_until_caught_up
+from cardwatch.streaming.jobs import SEQUENCED_SCHEMA, clean_stream
+
+T0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
+
+
+def _row(seq, tid, minute, amount=10.0, user="u1"):
+    ts = T0 + dt.timedelta(minutes=minute)
+    return (seq, tid, user, "m1", amount, "CHF", "CH", "pos", ts.isoformat(), "d1", False, ts)
+
+
+# Made-up arrivals, one list per micro-batch: (id, minutes after 10:00).
+DEDUP_SCRIPT = [
+    [("a", 0), ("b", 1)],
+    [("a", 2), ("c", 30)],
+    [("d", 5)],
+    [("e", 6), ("f", 20), ("g", 31)],
+    [("a", 40)],
+]
+
+
+def _land(spark, landing, batches):
+    seq = 0
+    frames = []
+    for i, batch in enumerate(batches):
+        rows = []
+        for tid, minute in batch:
+            seq += 1
+            rows.append(_row(seq, tid, minute))
+        df = spark.createDataFrame(rows, SEQUENCED_SCHEMA)
+        df.coalesce(1).write.parquet(os.path.join(landing, f"batch{i:03d}"))
+        frames.append(df.withColumn(arrival.BATCH, F.lit(i)))
+        time.sleep(1.1)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _run(spark, scratch, batches, bounded=False):
+    landing = os.path.join(scratch, "landing")
+    rows = _land(spark, landing, batches)
+    layout = Layout(os.path.join(scratch, "pipeline"))
+    bronze = read_table_stream(
+        spark, os.path.join(landing, "*", "*.parquet"), SEQUENCED_SCHEMA, options={"maxFilesPerTrigger": "1"}
+    )
+    run_until_caught_up(clean_stream(bronze, layout, bounded=bounded))
+    return rows, read_table(spark, layout.silver)
+
+
+def test_unbounded_dedup_script(spark, scratch):
+    rows, silver = _run(spark, scratch, DEDUP_SCRIPT)
+    assert sorted(r.transaction_id for r in silver.collect()) == ["a", "b", "c", "d", "g"]
+    model = arrival.silver_in_arrival_batches(rows, judge_lag=1)
+    assert sorted(r.transaction_id for r in model.collect()) == ["a", "b", "c", "d", "g"]
+    late = arrival.late_valid_rows(rows, judge_lag=1)
+    assert sorted(r.transaction_id for r in late.collect()) == ["e", "f"]
+
+
+def test_dedup_script_with_newest_watermark(spark, scratch):
+    rows = _land(spark, os.path.join(scratch, "landing"), DEDUP_SCRIPT)
+    model = arrival.silver_in_arrival_batches(rows, judge_lag=0)
+    assert sorted(r.transaction_id for r in model.collect()) == ["a", "b", "c", "g"]
+    late = arrival.late_valid_rows(rows, judge_lag=0)
+    assert sorted(r.transaction_id for r in late.collect()) == ["d", "e", "f"]
+
+
+def test_bounded_dedup_lets_an_expired_id_through(spark, scratch):
+    _, silver = _run(spark, scratch, DEDUP_SCRIPT, bounded=True)
+    ids = sorted(r.transaction_id for r in silver.collect())
+    assert ids == ["a", "a", "b", "c", "d", "g"]
+
+
+def test_model_matches_stream_on_mixed_batches(spark, scratch):
+    batches = [
+        [("x1", 0), ("x2", 3), ("x1", 4), ("x3", 9)],
+        [("x4", 12), ("x2", 2), ("x5", 1), ("x6", 25)],
+        [("x7", 14), ("x8", 16), ("x6", 26), ("x9", 40)],
+        [("x10", 29), ("x11", 31), ("x1", 50)],
+    ]
+    rows, silver = _run(spark, scratch, batches)
+    model = arrival.silver_in_arrival_batches(rows, judge_lag=1)
+    got = sorted((r.transaction_id, r.event_time) for r in silver.select(*BRONZE_COLUMNS).collect())
+    want = sorted((r.transaction_id, r.event_time) for r in model.collect())
+    assert got == want
