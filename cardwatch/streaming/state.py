@@ -26,16 +26,16 @@ def _keep_first(order: str):
             for _ in batches:
                 pass
             return
-        best = None
+        best, best_pos = None, None
         for pdf in batches:
-            if pdf.empty:
+            if len(pdf) == 0:
                 continue
-            cand = pdf.loc[[pdf[order].idxmin()]]
-            if best is None or cand[order].iloc[0] < best[order].iloc[0]:
-                best = cand
+            pos = int(pdf[order].to_numpy().argmin()) if len(pdf) > 1 else 0
+            if best is None or pdf[order].iat[pos] < best[order].iat[best_pos]:
+                best, best_pos = pdf, pos
         if best is not None:
             state.update((True,))
-            yield best
+            yield best.iloc[best_pos : best_pos + 1]
 
     return step
 
