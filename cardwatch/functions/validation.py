@@ -42,8 +42,18 @@ def currency_is(rules: CleaningRules = DEFAULT_CLEANING) -> Column:
 
 
 def is_valid(rules: CleaningRules = DEFAULT_CLEANING) -> Column:
-    """Null-safe conjunction of every validation test; never null."""
-    return F.coalesce(has_required() & amount_in_range(rules) & currency_is(rules), F.lit(False))
+    """Conjunction of every validation test, for ``where``.
+
+    Null (and so filtered out) when a tested column is null.  Kept as a plain
+    conjunction so the null and range tests reach the Parquet scan as pushed
+    filters.
+    """
+    return has_required() & amount_in_range(rules) & currency_is(rules)
+
+
+def is_valid_flag(rules: CleaningRules = DEFAULT_CLEANING) -> Column:
+    """The same tests as a column value: true or false, never null."""
+    return F.coalesce(is_valid(rules), F.lit(False))
 
 
 def validation_outcome(rules: CleaningRules = DEFAULT_CLEANING) -> Column:

@@ -94,6 +94,21 @@ def silver(bronze: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFr
     return deduplicate(valid_only(bronze, rules).select(*BRONZE_COLUMNS))
 
 
+def silver_columns(bronze: DataFrame, needed: list[str], rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Batch silver reduced to ``transaction_id`` and the ``needed`` columns.
+
+    The survivor's values in ``needed`` depend only on the tie-break order up
+    to the last needed column: copies equal on that prefix agree on every
+    needed column.  So the dedup carries just that prefix, and the scan reads
+    just the columns validation and the prefix use.  Detection needs
+    ``event_time, amount, user_id``: 5 of 11 bronze columns cross the shuffle.
+    """
+    last = max(SILVER_ORDER.index(c) for c in needed)
+    prefix = SILVER_ORDER[: last + 1]
+    valid = valid_only(bronze, rules).select("transaction_id", *prefix)
+    return first_per_key(valid, "transaction_id", prefix).select("transaction_id", *needed)
+
+
 def silver_from_messages(parsed: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Silver from parsed messages: per id the valid row of the earliest delivery.
 

@@ -40,7 +40,7 @@ def _pipeline(numeric: list[str], categorical: list[str]) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="features", handleInvalid="keep"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=1e-4, tol=1e-6)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 

@@ -23,54 +23,62 @@ from cardwatch.sources.tables import Layout, overwrite_table, read_table, run_fo
 WHAT_IF_RULES = DetectionRules(window="15 minutes", k=4.0, limit=3000.0)
 
 
+# Columns of silver that detection reads.
+DETECTION_COLUMNS = ["event_time", "amount", "user_id"]
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.silver(load(spark, data_dir, BRONZE))
 
 
+def _detection_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.silver_columns(load(spark, data_dir, BRONZE), DETECTION_COLUMNS)
+
+
 def user_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean amount and count per user per five-minute window of silver."""
-    return detect.user_window_stats(_silver(spark, data_dir))
+    return detect.user_window_stats(_detection_silver(spark, data_dir))
 
 
 def user_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample stddev, max and count per user per five-minute window."""
-    return detect.user_window_profile(_silver(spark, data_dir))
+    return detect.user_window_profile(_detection_silver(spark, data_dir))
 
 
 def flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user window with its anomaly flag, never null."""
-    return detect.flag_anomalies(detect.user_window_profile(_silver(spark, data_dir)))
+    return detect.flag_anomalies(detect.user_window_profile(_detection_silver(spark, data_dir)))
 
 
 def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch detection: windows flagged by either rule."""
-    return detect.detect(_silver(spark, data_dir))
+    return detect.detect(_detection_silver(spark, data_dir))
 
 
 def sigma_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows flagged by the sigma rule."""
-    return detect.sigma_alerts(_silver(spark, data_dir)).select(*ALERT_COLUMNS)
+    return detect.sigma_alerts(_detection_silver(spark, data_dir)).select(*ALERT_COLUMNS)
 
 
 def absolute_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows flagged by the absolute rule."""
-    return detect.absolute_alerts(_silver(spark, data_dir)).select(*ALERT_COLUMNS)
+    return detect.absolute_alerts(_detection_silver(spark, data_dir)).select(*ALERT_COLUMNS)
 
 
 def rule_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert windows per rule alone and both."""
-    return detect.rule_overlap_counts(_silver(spark, data_dir))
+    return detect.rule_overlap_counts(_detection_silver(spark, data_dir))
 
 
 def parameterized_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection with 15-minute windows, four deviations and limit 3000."""
-    return detect.detect(_silver(spark, data_dir), WHAT_IF_RULES)
+    return detect.detect(_detection_silver(spark, data_dir), WHAT_IF_RULES)
 
 
 def rebuild_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the gold alert table from silver, replacing its contents."""
     layout = Layout(run_folder(spark, "rebuild_alerts"))
-    overwrite_table(detect.detect(_silver(spark, data_dir)), layout.gold)
+    overwrite_table(detect.detect(_detection_silver(spark, data_dir)), layout.gold)
     return read_table(spark, layout.gold)
 
 
@@ -88,12 +96,12 @@ def missed_labelled_transactions(spark: SparkSession, data_dir: str) -> DataFram
 
 def daily_stats_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze to daily alert statistics in one batch chain, every window counted."""
-    return reports.daily_stats(detect.detect(_silver(spark, data_dir)))
+    return reports.daily_stats(detect.detect(_detection_silver(spark, data_dir)))
 
 
 def alert_rate_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active user windows, alerting windows and their share per UTC day."""
-    return evaluation.alert_rate_per_day(_silver(spark, data_dir))
+    return evaluation.alert_rate_per_day(_detection_silver(spark, data_dir))
 
 
 def alert_label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
