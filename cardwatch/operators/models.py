@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.config import DEFAULT_DETECTION, DetectionRules
+from cardwatch.config import DEFAULT_DETECTION
 from cardwatch.functions.time import time_bucket
 
 CATEGORICAL_FEATURES = ["channel", "country"]
@@ -44,7 +44,8 @@ def _pipeline(numeric: list[str], categorical: list[str]) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def _score(model: PipelineModel, rows: DataFrame) -> F.Column:
+def _score() -> F.Column:
+    """Probability of the positive class."""
     return vector_to_array(F.col("probability")).getItem(1)
 
 
@@ -88,7 +89,7 @@ def transaction_anomaly_scores(silver: DataFrame, train_before: dt.datetime) ->
     train = feats.where(F.col("label").isNotNull() & (F.col("event_time") < F.lit(train_before)))
     model = _fit(train, TRANSACTION_NUMERIC)
     scored = model.transform(feats)
-    return scored.select("transaction_id", _score(model, scored).alias("score"))
+    return scored.select("transaction_id", _score().alias("score"))
 
 
 def window_features(silver: DataFrame, window: str = DEFAULT_DETECTION.window) -> DataFrame:
@@ -123,4 +124,4 @@ def window_anomaly_scores(silver: DataFrame, train_before: dt.datetime) -> DataF
     feats = window_features(silver).withColumn("label", F.col("labelled").cast("double")).checkpoint()
     model = _fit(feats.where(F.col("window_start") < F.lit(train_before)), WINDOW_NUMERIC)
     scored = model.transform(feats)
-    return scored.select("window_start", "user_id", _score(model, scored).alias("score"))
+    return scored.select("window_start", "user_id", _score().alias("score"))
