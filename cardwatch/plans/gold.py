@@ -32,6 +32,8 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _detection_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver narrowed to what detection reads; drill-downs use it for the
+    alert side, so that side's dedup shuffle carries 3 columns, not 11."""
     return clean.silver_columns(load(spark, data_dir, BRONZE), DETECTION_COLUMNS)
 
 
@@ -84,14 +86,14 @@ def rebuild_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver transactions inside each alert window."""
-    silver = _silver(spark, data_dir)
-    return evaluation.alert_transactions(silver, detect.detect(silver))
+    alerts = detect.detect(_detection_silver(spark, data_dir))
+    return evaluation.alert_transactions(_silver(spark, data_dir), alerts)
 
 
 def missed_labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled silver transactions in no alert window."""
-    silver = _silver(spark, data_dir)
-    return evaluation.missed_labelled_transactions(silver, detect.detect(silver))
+    alerts = detect.detect(_detection_silver(spark, data_dir))
+    return evaluation.missed_labelled_transactions(_silver(spark, data_dir), alerts)
 
 
 def daily_stats_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
