@@ -136,3 +136,22 @@ def daily_transaction_volume(silver: DataFrame) -> DataFrame:
         F.sum("amount").alias("total_amount"),
         F.max("amount").alias("max_amount"),
     )
+
+
+def merchant_alert_exposure(silver: DataFrame, alerts: DataFrame, window: str = DEFAULT_DETECTION.window) -> DataFrame:
+    """Per merchant: clean transactions, those inside alert windows, and the share.
+
+    Merchant ids are heavily skewed, so the per-merchant counts are combined
+    in each map task before the shuffle.  Each transaction is matched to at
+    most one alert window (the alert side has one row per window).
+    """
+    rows = _with_window_start(silver, window)
+    keys = _window_keys(alerts).withColumn("_in_alert", F.lit(True))
+    joined = rows.join(keys, _on_window(rows, keys), "left")
+    per_merchant = joined.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.coalesce(F.col("_in_alert"), F.lit(False))).alias("alert_transactions"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return per_merchant.withColumn("alert_share", F.col("alert_transactions") / F.col("transactions"))
+

@@ -96,6 +96,12 @@ def missed_labelled_transactions(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.missed_labelled_transactions(_silver(spark, data_dir), alerts)
 
 
+def merchant_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: clean transactions, those inside alert windows, and the share."""
+    alerts = detect.detect(_detection_silver(spark, data_dir))
+    return evaluation.merchant_alert_exposure(_silver(spark, data_dir), alerts)
+
+
 def daily_stats_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze to daily alert statistics in one batch chain, every window counted."""
     return reports.daily_stats(detect.detect(_detection_silver(spark, data_dir)))
@@ -204,3 +210,12 @@ SELECT CAST(k AS DOUBLE) AS k, CAST("limit" AS DOUBLE) AS "limit", alerts, true_
        CASE WHEN alerts > 0 THEN true_positives / alerts END AS precision,
        true_positives / (SELECT count(*) FILTER (WHERE labelled) FROM profile) AS recall
 FROM scored"""
+
+MERCHANT_ALERT_EXPOSURE_SQL = f"""
+WITH {SILVER_CTE}, {profile_cte()}, {_ALERT_KEYS_CTE},
+rows AS (SELECT *, {window_start_sql("event_time", 300)} AS window_start FROM silver)
+SELECT merchant_id, count(*) AS transactions, count(k.window_start) AS alert_transactions,
+       sum(amount) AS total_amount, count(k.window_start) / count(*) AS alert_share
+FROM rows r LEFT JOIN keys k ON k.window_start = r.window_start AND k.user_id IS NOT DISTINCT FROM r.user_id
+GROUP BY merchant_id"""
+
