@@ -53,7 +53,8 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
         row = []
         for v in rec:
             if not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v) is True:
-                row.append(None if not (isinstance(v, float) and math.isnan(v) and v == v) else None)
+                # pandas holds both null and NaN as NaN in float columns
+                row.append(None)
             else:
                 row.append(_canon(v))
         out.append(tuple(row))
