@@ -1,4 +1,4 @@
-"""Declared schemas: the JSON wire contract and the stored tables.
+"""Declared schemas: the JSON wire format and the stored tables.
 
 The JSON keys stay camelCase because producers send them that way; every
 stored column is snake_case.  Nothing is inferred from data.
