@@ -278,23 +278,58 @@ def _first_groups(shared: DataFrame) -> DataFrame:
     return dealt.union(sizes.select("grp", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.col("grp")))
 
 
-def _across_groups(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs in different components that share enough prefix shingles to be similar, by first class."""
+def _open_rows(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of ``shared`` whose shingle lies in several components, with the one it is most common in."""
     labelled = shared.join(found, "node", "left").select(
         "key", "node", "size", F.coalesce("component", "node").alias("component")
     )
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_ = labelled.join(mixed.select("key"), "key")
-    a, b = open_.alias("a"), open_.alias("b")
+    counts = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("home"), F.count(F.lit(1)).alias("several"))
+    return labelled.join(mixed.where("several > 1").select("key", "home"), "key")
+
+
+def _homes(open_: DataFrame) -> DataFrame:
+    """(node, grp, inside): the largest component near each class, and whether the class is in it."""
+    near = open_.groupBy("node").agg(
+        F.max("home").alias("home"), F.first("component").alias("component")
+    )
+    return near.select(
+        "node", F.col("home.component").alias("grp"), (F.col("component") == F.col("home.component")).alias("inside")
+    )
+
+
+def _outsider_groups(homes: DataFrame) -> DataFrame:
+    """Groups in which every class outside a component meets all others near it.
+
+    Members and outsiders are dealt into numbered parts, and each part of
+    outsiders is grouped with every other part.  Members already belong
+    together and are not compared again.
+    """
+    count = lambda rows: F.ceil(F.count(F.when(rows, 1)) * 2 / GROUP_SETS).cast("int")
+    sizes = homes.groupBy("grp").agg(count(F.col("inside")).alias("members"), count(~F.col("inside")).alias("outsiders"))
+    own = F.when(F.col("inside"), F.pmod(F.xxhash64("node"), "members")).otherwise(
+        F.col("members") + F.pmod(F.xxhash64("node"), "outsiders")
+    )
+    parts = F.col("members") + F.col("outsiders")
+    dealt = homes.join(sizes.where("outsiders > 0"), "grp").withColumn("own", own.cast("int"))
+    first = F.when(F.col("inside"), F.col("members")).otherwise(0)
+    return dealt.withColumn("other", F.explode(F.sequence(first, parts - 1))).select(
+        "grp", (F.least("own", "other") * 65536 + F.greatest("own", "other")).alias("part"), "node"
+    )
+
+
+def _across_groups(open_: DataFrame, homes: DataFrame) -> DataFrame:
+    """Pairs that never met in a group and share enough prefix shingles to be similar, by first class."""
+    rows = open_.select("key", "node", "size", "component").join(homes.select("node", "grp"), "node", "left")
+    a, b = rows.alias("a"), rows.alias("b")
     pairs = a.join(b, F.expr("a.key = b.key and a.node < b.node and a.component <> b.component "
-                             "and 4 * a.size >= 3 * b.size and 4 * b.size >= 3 * a.size"))
+                             "and coalesce(a.grp <> b.grp, true) and 4 * a.size >= 3 * b.size and 4 * b.size >= 3 * a.size"))
     counted = pairs.groupBy(F.col("a.node").alias("grp"), F.col("b.node").alias("node")).agg(
         F.count(F.lit(1)).alias("n"), F.first("a.size").alias("sa"), F.first("b.size").alias("sb")
     )
     # What lies behind a prefix is at most three quarters of its set.
     able = counted.where("7 * (n + floor(3 * greatest(sa, sb) / 4)) >= 3 * (sa + sb)")
-    part = F.pmod(F.xxhash64("node"), F.lit(16)).cast("int").alias("part")
-    pairs = able.select("grp", part, "node")
+    pairs = able.select("grp", F.pmod(F.xxhash64("node"), F.lit(16)).cast("int").alias("part"), "node")
     return pairs.union(pairs.select("grp", "part", F.col("grp").alias("node")).distinct())
 
 
@@ -322,10 +357,12 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     shared = stored(_shared_prefixes(keyed, text, frequent), "shared_prefixes")
     links = stored(_links(keyed, text, members, _first_groups(shared), frequent), "links")
     found = components(links)
-    others = stored(_across_groups(shared, found), "pairs_across_groups")
+    homes = stored(_homes(_open_rows(shared, found)), "nearest_components")
+    links = links.union(stored(_links(keyed, text, members, _outsider_groups(homes), frequent), "links"))
+    found = components(links)
+    others = stored(_across_groups(_open_rows(shared, found), homes), "pairs_across_groups")
     if not others.isEmpty():
-        more = _links(keyed, text, members, others, frequent)
-        found = components(links.union(more))
+        found = components(links.union(_links(keyed, text, members, others, frequent)))
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.struct(F.col("doc").isNull(), "doc", *ROW_KEY)
     heads = labelled.where("component is not null").groupBy("component").agg(F.min(first).alias("head"))
