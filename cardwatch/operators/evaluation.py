@@ -78,7 +78,7 @@ def rule_threshold_grid(
         "alerts",
         "true_positives",
         F.when(F.col("alerts") > 0, F.col("true_positives") / F.col("alerts")).alias("precision"),
-        (F.col("true_positives") / F.col("_labelled")).alias("recall"),
+        F.try_divide("true_positives", "_labelled").alias("recall"),
     )
 
 

@@ -25,10 +25,11 @@ def parse_messages(messages: DataFrame, body: str = "body", keep: tuple[str, ...
 
     One row per message; nothing is validated or deduplicated.  ``keep``
     names message columns (such as ``sequence_number``) to carry in front.
-    Works on batch and streaming frames alike: it is a pure projection.
+    Works on batch and streaming frames alike and keeps no state.
     """
-    parsed = messages.select(*[F.col(c) for c in keep], parse_payload(decode_body(body)).alias("_p"))
-    return parsed.select(*keep, *payload_columns(F.col("_p"))).withColumn(
+    # A generator keeps later filters from being pushed below the parse and repeating it.
+    fields = F.transform(F.array(parse_payload(decode_body(body))), lambda p: F.struct(*payload_columns(p)))
+    return messages.select(*[F.col(c) for c in keep], F.inline(fields)).withColumn(
         "event_time", event_time_from("raw_timestamp")
     ).select(*keep, *BRONZE_COLUMNS)
 
@@ -42,9 +43,12 @@ def with_parse_audit(messages: DataFrame, body: str = "body", keep: tuple[str, .
     text = decode_body(body)
     return messages.select(
         *[F.col(c) for c in keep],
-        text.alias("body_text"),
-        parse_payload(text).alias("_p"),
-        parse_payload_text(text).alias("_t"),
+        F.inline(
+            F.transform(
+                F.array(text),
+                lambda t: F.struct(t.alias("body_text"), parse_payload(t).alias("_p"), parse_payload_text(t).alias("_t")),
+            )
+        ),
     )
 
 

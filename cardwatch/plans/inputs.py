@@ -19,15 +19,16 @@ def table_file(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern for the table, since a stream reads a single file only through one."""
+    return table_file(data_dir, name) + "*"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Snapshot of one input table."""
     return spark.read.parquet(table_file(data_dir, name))
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table read as a stream with its declared schema."""
-    return (
-        spark.readStream.schema(_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+    """One input table, a file or a folder of files, read as a stream with its declared schema."""
+    return spark.readStream.schema(_SCHEMAS[name]).parquet(stream_path(data_dir, name))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.config import DEFAULT_CLEANING, DEFAULT_DETECTION, CleaningRules, DetectionRules
 from cardwatch.operators import reports
+from cardwatch.plans.publish import publish_views, read_snapshot
 from cardwatch.schema import ALERT_COLUMNS, DAILY_STATS_COLUMNS
 from cardwatch.sources.messages import read_messages
-from cardwatch.sources.tables import Layout, overwrite_table, read_table, run_until_caught_up
+from cardwatch.sources.tables import Layout, overwrite_table, read_table, run_folder, run_until_caught_up
 from cardwatch.streaming.jobs import clean_stream, detect_stream, ingest_stream, layer_stream
 
 
@@ -84,4 +85,5 @@ def run_pipeline(
 ) -> tuple[DashboardViews, DataFrame]:
     """Streams, then the dashboard views and the daily statistics table."""
     run_streams(spark, source, layout, cleaning, detection)
+    publish_views(read_snapshot(read_table(spark, layout.gold)), run_folder(spark, "dashboard"))
     return dashboard_views(spark, layout), publish_daily(spark, layout)
