@@ -347,7 +347,9 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     @F.pandas_udf("n_shingles long, node long")
     def classes(texts: pd.Series) -> pd.DataFrame:
         rows = [(len(s), class_of(s) if len(s) else None) for s in Shingler().sets(texts)]
-        return pd.DataFrame(rows, columns=["n_shingles", "node"]).astype({"node": "Int64"})
+        sizes, nodes = zip(*rows) if rows else ((), ())
+        # An integer array: beside nulls, pandas would turn the hashes into floats.
+        return pd.DataFrame({"n_shingles": sizes, "node": pd.array(nodes, dtype="Int64")})
 
     members = stored(
         keyed.select(*ROW_KEY, F.col(doc_id).alias("doc"), classes(F.col(text)).alias("c")).select(*ROW_KEY, "doc", "c.*"),

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.storage import stored
+
 ROW_KEY = ("__id_hash", "__text_hash")
 
 
@@ -34,7 +36,8 @@ def later_copies(spans: DataFrame, *agreeing: Column) -> DataFrame:
     groups = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), *compared)
     for i in range(len(agreeing)):
         groups = groups.where(F.col(f"__min{i}") == F.col(f"__max{i}"))
-    repeated = groups.where("copies > 1").select("hash", "first")
+    # Stored, so that the join below shuffles both sides anew and can split a span that a third of all rows hold.
+    repeated = stored(groups.where("copies > 1").select("hash", "first"), "repeated_spans")
     found = spans.select(*ROW_KEY, "doc", "place", "hash").join(repeated, "hash")
     return found.where(place != F.col("first")).select(*ROW_KEY, "place")
 

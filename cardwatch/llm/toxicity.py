@@ -192,7 +192,7 @@ def learn_terms(labelled: DataFrame, text: str, label: str) -> list[Term]:
     n, toxic = labelled.agg(F.count(F.lit(1)), F.sum(label)).first()
     if not toxic or toxic == n:
         return []
-    least = math.ceil(math.log(1e8) / math.log(n / toxic))  # so many toxic texts in a row are no chance
+    least = math.ceil(math.log(1e6) / math.log(n / toxic))  # so many toxic texts in a row are no chance
     counts = labelled.select(text, label).mapInArrow(count, "term string, toxic long, clean long")
     telling = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     rows = telling.where((F.col("toxic") >= least) & (F.col("toxic") >= 20 * F.col("clean"))).collect()

@@ -138,16 +138,22 @@ def _fields(header: bytes) -> dict[str, str]:
 def _segments(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """(header fields, block) of each record, from a file split at blank lines."""
     end = RECORD_END.encode()
-    for piece in pieces:
+    piece = next(pieces, None)
+    while piece is not None:
         if not piece.startswith(b"WARC/"):
             raise ValueError(f"not the start of a WARC record: {piece[:40]!r}")
         header = _fields(piece)
         length, block = int(header["content-length"]), [next(pieces, b"")]
         size = len(block[0])
         while size < length:
-            block.append(next(pieces))
-            size += len(end) + len(block[-1])
-        yield header, end.join(block)
+            if (more := next(pieces, None)) is None:
+                raise ValueError(f"the archive ends inside record {header.get('warc-record-id')}")
+            block.append(more)
+            size += len(end) + len(more)
+        data = end.join(block)
+        yield header, data[:length]
+        # A block that ends in a line break was split early, and the next header follows in the same piece.
+        piece = data[length + len(end) :] or next(pieces, None)
 
 
 def _chunks(segments: Iterator[tuple[dict[str, str], bytes]], with_data: bool) -> Iterator[tuple]:
