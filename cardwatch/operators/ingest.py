@@ -15,6 +15,10 @@ from cardwatch.functions.parsing import (
 from cardwatch.schema import BRONZE_COLUMNS, MESSAGE_FIELDS
 
 
+# A number with optional sign, fraction and exponent, and spaces around it.
+_DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
 def decode_messages(messages: DataFrame, body: str = "body") -> DataFrame:
     """Keep only the payload, decoded to UTF-8 text as column ``json``."""
     return messages.select(decode_body(body).alias("json"))
@@ -52,6 +56,19 @@ def with_parse_audit(messages: DataFrame, body: str = "body", keep: tuple[str, .
     )
 
 
+def parse_quoted_amounts(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The messages whose amount came as text that is a decimal number, parsed with that number."""
+    amount = F.when(F.col("_t.amount").rlike(_DECIMAL_TEXT), F.btrim("_t.amount").try_cast("double"))
+    audit = with_parse_audit(messages, keep=keep).where(F.col("_p.amount").isNull())
+    fields = [c for c, (_, name) in zip(payload_columns(F.col("_p")), MESSAGE_FIELDS, strict=True) if name != "amount"]
+    return (
+        audit.select(*keep, *fields, amount.alias("amount"))
+        .where(F.col("amount").isNotNull())
+        .withColumn("event_time", event_time_from("raw_timestamp"))
+        .select(*keep, *BRONZE_COLUMNS)
+    )
+
+
 def all_fields_null(struct_col: str = "_p") -> F.Column:
     """True when every one of the ten parsed fields is null."""
     out = F.lit(True)

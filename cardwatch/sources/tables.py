@@ -10,6 +10,8 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,34 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet", partition
     writer.save(path)
 
 
+def update_table(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace a Parquet table by ``change`` of itself.
+
+    The new rows are complete in a folder of their own before the old ones go,
+    so a failed update loses nothing.
+    """
+    new = run_folder(spark, "table_update")
+    overwrite_table(change(read_table(spark, path)), new)
+    overwrite_table(read_table(spark, new), path)
+    return read_table(spark, path)
+
+
+@contextmanager
+def ordered_input(spark: SparkSession) -> Iterator[None]:
+    """Lets a stream that starts inside sort each task's rows of a micro-batch.
+
+    Spark refuses every sort on a stream, as a global order would need the
+    whole stream; the order inside one task and batch does not.
+    """
+    name = "spark.sql.streaming.unsupportedOperationCheck"
+    before = spark.conf.get(name, "true")
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def trigger_kwargs(trigger: dict | None) -> dict:
     """Trigger arguments; the default runs until caught up, then stops."""
     return dict(trigger) if trigger else {"availableNow": True}
