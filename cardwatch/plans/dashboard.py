@@ -9,7 +9,7 @@ from cardwatch.plans.inputs import ALERTS, load
 from cardwatch.plans.publish import publish_views, read_snapshot
 from cardwatch.schema import DAILY_STATS_COLUMNS
 from cardwatch.plans.sql_fragments import FLAT_ALERTS_CTE, utc_date_sql
-from cardwatch.sources.tables import Layout, overwrite_table, read_table, run_folder
+from cardwatch.sources.tables import Layout, publish_table, run_folder
 
 # The shared corporate account an analyst looks up most often.
 LOOKUP_USER = "user9990000001"
@@ -44,11 +44,10 @@ def alert_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.with_event_date(_alerts(spark, data_dir))
 
 
-def publish_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the daily statistics table with a fresh rollup and return it."""
-    layout = Layout(run_folder(spark, "publish_daily_stats"))
-    overwrite_table(reports.daily_stats(_alerts(spark, data_dir)), layout.daily_stats)
-    return read_table(spark, layout.daily_stats).select(*DAILY_STATS_COLUMNS).orderBy("event_date")
+def publish_daily_stats(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
+    """Replace the daily statistics table of ``layout`` with a fresh rollup and return it."""
+    layout = layout or Layout(run_folder(spark, "publish_daily_stats"))
+    return publish_table(reports.daily_stats(_alerts(spark, data_dir)), layout.daily_stats).select(*DAILY_STATS_COLUMNS).orderBy("event_date")
 
 
 def alerts_per_user_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cardwatch.plans.sql_fragments import (
     utc_date_sql,
     window_start_sql,
 )
-from cardwatch.sources.tables import Layout, overwrite_table, read_table, run_folder
+from cardwatch.sources.tables import Layout, overwrite_table, publish_table, read_table, run_folder
 
 # Changed parameters of the what-if detection run.
 WHAT_IF_RULES = DetectionRules(window="15 minutes", k=4.0, limit=3000.0)
@@ -32,11 +32,19 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _detection_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver narrowed to what detection reads; drill-downs use it for the
-    alert side, so that side's dedup shuffle carries 3 columns, not 11."""
+    """Silver narrowed to what detection reads, so the dedup shuffle carries 3 columns, not 11."""
     return clean.silver_columns(load(spark, data_dir, BRONZE), DETECTION_COLUMNS)
 
 
+def _silver_and_alerts(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Silver, built once and stored for both sides of a drill-down, and its alerts."""
+    path = run_folder(spark, "silver")
+    silver = _silver(spark, data_dir)
+    overwrite_table(silver.select(*columns) if columns else silver, path)
+    silver = read_table(spark, path)
+    return silver, detect.detect(silver.select(*DETECTION_COLUMNS))
+
+
 def user_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean amount and count per user per five-minute window of silver."""
     return detect.user_window_stats(_detection_silver(spark, data_dir))
@@ -77,29 +85,25 @@ def parameterized_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.detect(_detection_silver(spark, data_dir), WHAT_IF_RULES)
 
 
-def rebuild_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the gold alert table from silver, replacing its contents."""
-    layout = Layout(run_folder(spark, "rebuild_alerts"))
-    overwrite_table(detect.detect(_detection_silver(spark, data_dir)), layout.gold)
-    return read_table(spark, layout.gold)
+def rebuild_alerts(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
+    """Recompute the gold alert table of ``layout`` from silver, replacing its contents."""
+    layout = layout or Layout(run_folder(spark, "rebuild_alerts"))
+    return publish_table(detect.detect(_detection_silver(spark, data_dir)), layout.gold)
 
 
 def alert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver transactions inside each alert window."""
-    alerts = detect.detect(_detection_silver(spark, data_dir))
-    return evaluation.alert_transactions(_silver(spark, data_dir), alerts)
+    return evaluation.alert_transactions(*_silver_and_alerts(spark, data_dir))
 
 
 def missed_labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled silver transactions in no alert window."""
-    alerts = detect.detect(_detection_silver(spark, data_dir))
-    return evaluation.missed_labelled_transactions(_silver(spark, data_dir), alerts)
+    return evaluation.missed_labelled_transactions(*_silver_and_alerts(spark, data_dir, "transaction_id", *DETECTION_COLUMNS, "is_injected_anomaly"))
 
 
 def merchant_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant: clean transactions, those inside alert windows, and the share."""
-    alerts = detect.detect(_detection_silver(spark, data_dir))
-    return evaluation.merchant_alert_exposure(_silver(spark, data_dir), alerts)
+    return evaluation.merchant_alert_exposure(*_silver_and_alerts(spark, data_dir, "merchant_id", *DETECTION_COLUMNS))
 
 
 def daily_stats_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

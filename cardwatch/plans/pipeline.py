@@ -17,7 +17,7 @@ from cardwatch.operators import reports
 from cardwatch.plans.publish import publish_views, read_snapshot
 from cardwatch.schema import ALERT_COLUMNS, DAILY_STATS_COLUMNS
 from cardwatch.sources.messages import read_messages
-from cardwatch.sources.tables import Layout, overwrite_table, read_table, run_folder, run_until_caught_up
+from cardwatch.sources.tables import Layout, publish_table, read_table, run_folder, run_until_caught_up
 from cardwatch.streaming.jobs import clean_stream, detect_stream, ingest_stream, layer_stream
 
 
@@ -72,8 +72,7 @@ def dashboard_views(spark: SparkSession, layout: Layout) -> DashboardViews:
 def publish_daily(spark: SparkSession, layout: Layout) -> DataFrame:
     """Replace the daily statistics table from the gold table and return it."""
     alerts = read_table(spark, layout.gold).select(*ALERT_COLUMNS)
-    overwrite_table(reports.daily_stats(alerts), layout.daily_stats)
-    return read_table(spark, layout.daily_stats).select(*DAILY_STATS_COLUMNS).orderBy("event_date")
+    return publish_table(reports.daily_stats(alerts), layout.daily_stats).select(*DAILY_STATS_COLUMNS).orderBy("event_date")
 
 
 def run_pipeline(

@@ -8,7 +8,7 @@ from cardwatch.operators import clean, evaluation, quality, sketches
 from cardwatch.plans.inputs import BRONZE, load
 from cardwatch.schema import BRONZE_COLUMNS
 from cardwatch.plans.sql_fragments import BRONZE_COLUMNS_SQL, SILVER_CTE, VALID_CTE, utc_date_sql
-from cardwatch.sources.tables import Layout, overwrite_table, read_table, run_folder
+from cardwatch.sources.tables import Layout, publish_table, run_folder
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +30,10 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.rejected(_bronze(spark, data_dir)).select(*BRONZE_COLUMNS, "reject_reason")
 
 
-def quarantine_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rejected rows to a quarantine table and return its content."""
-    layout = Layout(run_folder(spark, "quarantine"))
-    overwrite_table(rejected_transactions(spark, data_dir), layout.quarantine)
-    return read_table(spark, layout.quarantine)
+def quarantine_rejected(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
+    """Replace the quarantine table of ``layout`` by the rejected rows and return its content."""
+    layout = layout or Layout(run_folder(spark, "quarantine"))
+    return publish_table(rejected_transactions(spark, data_dir), layout.quarantine)
 
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +46,10 @@ def deduplicated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.silver(_bronze(spark, data_dir))
 
 
-def rebuild_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the silver table from a bronze snapshot, replacing its contents."""
-    layout = Layout(run_folder(spark, "rebuild_silver"))
-    overwrite_table(clean.silver(_bronze(spark, data_dir)), layout.silver)
-    return read_table(spark, layout.silver)
+def rebuild_silver(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
+    """Rebuild the silver table of ``layout`` from a bronze snapshot, replacing its contents."""
+    layout = layout or Layout(run_folder(spark, "rebuild_silver"))
+    return publish_table(clean.silver(_bronze(spark, data_dir)), layout.silver)
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,25 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+KEPT_VERSIONS = 8
+
+# Spark refuses every sort on a stream, as a global order would need the whole
+# stream; the order of one task's rows inside a micro-batch does not.
+ORDERED_INPUT = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
+# Late rows are judged by the watermark of all earlier micro-batches.  With
+# several stateful operators in one query Spark must judge one batch behind.
+NEWEST_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 
 def read_table(spark: SparkSession, path: str, format: str = "parquet", schema: StructType | None = None) -> DataFrame:
     """Snapshot scan of a table (a directory or a single file)."""
@@ -56,32 +67,52 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet", partition
     writer.save(path)
 
 
-def update_table(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace a Parquet table by ``change`` of itself.
+def _newest_version(spark: SparkSession, path: str) -> int:
+    """Number of the last complete version of a published table; 0 before the first."""
+    try:
+        marks = spark.read.schema("id long").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        return marks.parquet(posixpath.join(path, "complete")).agg(F.max("id")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
 
-    The new rows are complete in a folder of their own before the old ones go,
-    so a failed update loses nothing.
-    """
-    new = run_folder(spark, "table_update")
-    overwrite_table(change(read_table(spark, path)), new)
-    overwrite_table(read_table(spark, new), path)
-    return read_table(spark, path)
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The last complete version of a table that ``publish_table`` writes."""
+    return read_table(spark, posixpath.join(path, "versions", str(_newest_version(spark, path) % KEPT_VERSIONS)))
 
 
-@contextmanager
-def ordered_input(spark: SparkSession) -> Iterator[None]:
-    """Lets a stream that starts inside sort each task's rows of a micro-batch.
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table while others read it; ``df`` may be made from the table itself.
 
-    Spark refuses every sort on a stream, as a global order would need the
-    whole stream; the order inside one task and batch does not.
+    The new version gets a folder of its own and counts only once it is
+    complete, so ``read_published`` always finds one, also after a failed
+    write.  The last ``KEPT_VERSIONS`` stay, for queries that still read them;
+    older ones make room.  A table has one writer at a time.
     """
-    name = "spark.sql.streaming.unsupportedOperationCheck"
-    before = spark.conf.get(name, "true")
-    spark.conf.set(name, "false")
+    spark = df.sparkSession
+    version = _newest_version(spark, path) + 1
+    place = str(version % KEPT_VERSIONS)
+    overwrite_table(df, posixpath.join(path, "versions", place))
+    overwrite_table(spark.range(version, version + 1, 1, 1), posixpath.join(path, "complete", place))
+    return read_published(spark, path)
+
+
+@contextmanager
+def stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings for the streams that start inside; a stream keeps those it started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def trigger_kwargs(trigger: dict | None) -> dict:
@@ -150,7 +181,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where each layer's table and each stream's checkpoint live under one root."""
+    """Where each layer's table and each stream's checkpoint live under one root.
+
+    A stream appends to its own table and keeps a log there, so batch rebuilds
+    of the same layer go to another root.
+    """
 
     root: str
 

@@ -1,26 +1,36 @@
-"""Overwriting jobs leave the same rows when run again on the same table."""
+"""Rebuild jobs replace a table while readers keep finding it."""
 
 from __future__ import annotations
 
-import os
-
-from cardwatch.operators import clean, detect, reports
-from cardwatch.plans.inputs import ALERTS, BRONZE, load
-from cardwatch.sources.tables import overwrite_table, read_table
-from tests.helpers import same_rows
-
-
-def test_rerun_leaves_the_same_rows(spark, sf001, scratch):
-    jobs = {
-        "daily_stats": reports.daily_stats(load(spark, sf001, ALERTS)),
-        "silver": clean.silver(load(spark, sf001, BRONZE)),
-        "gold_alerts": detect.detect(clean.silver(load(spark, sf001, BRONZE))),
-    }
-    for name, df in jobs.items():
-        path = os.path.join(scratch, name)
-        overwrite_table(df, path)
-        first = read_table(spark, path).collect()
-        overwrite_table(df, path)
-        again = read_table(spark, path)
-        assert again.count() == len(first)
-        assert same_rows(again, spark.createDataFrame(first, again.schema))
+import pytest
+
+from cardwatch.plans import dashboard, gold, ingest, silver
+from cardwatch.sources.tables import KEPT_VERSIONS, Layout, publish_table, read_published
+from tests.helpers import rounded, same_rows
+
+JOBS = [
+    (silver.rebuild_silver, "silver"), (ingest.replay_messages_to_silver, "silver"), (gold.rebuild_alerts, "gold"),
+    (silver.quarantine_rejected, "quarantine"), (dashboard.publish_daily_stats, "daily_stats"),
+]
+
+
+@pytest.mark.parametrize("job,table", JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_a_rerun_leaves_one_copy(spark, sf0001, scratch, job, table):
+    layout = Layout(scratch)
+    first = job(spark, sf0001, layout)
+    again = job(spark, sf0001, layout)
+    assert first.count() > 0
+    assert same_rows(rounded(first), rounded(again))
+    assert same_rows(rounded(read_published(spark, getattr(layout, table))), rounded(again))
+
+
+def test_readers_keep_their_version_and_a_failed_write_changes_nothing(spark, scratch):
+    before = publish_table(spark.range(3), scratch)
+    publish_table(before.union(spark.range(10, 11)), scratch)
+    assert before.count() == 3 and read_published(spark, scratch).count() == 4
+    with pytest.raises(Exception, match="made to fail"):
+        publish_table(spark.range(5).selectExpr("raise_error('made to fail') as id"), scratch)
+    assert read_published(spark, scratch).count() == 4
+    for n in range(KEPT_VERSIONS + 2):
+        publish_table(spark.range(n), scratch)
+    assert read_published(spark, scratch).count() == KEPT_VERSIONS + 1

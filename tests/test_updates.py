@@ -20,7 +20,7 @@ from cardwatch.plans import streams, updates
 from cardwatch.plans.inputs import MESSAGES, load
 from cardwatch.plans.pipeline import MessageSource, run_streams
 from cardwatch.schema import BRONZE_COLUMNS
-from cardwatch.sources.tables import Layout, overwrite_table, read_table
+from cardwatch.sources.tables import Layout, overwrite_table, publish_table, read_published, read_table
 from tests.helpers import rounded, same_rows
 
 START = datetime(2026, 3, 1, 12, 0)
@@ -64,11 +64,11 @@ def test_late_rows_add_update_and_remove_alerts(spark, scratch):
     rows = [("a", 1, 1, 10.0), ("b", 2, 50, 3000.0), ("c", 11, 11, 2500.0), ("d", 12, 40, 5.0), ("e", 21, 21, 2500.0)]
     rows += [(f"f{i}", 31, 31, 10.0) for i in range(11)] + [("g", 31, 31, 100.0)] + [(f"h{i}", 32, 60, 100.0) for i in range(5)]
     silver, layout = updates.silver_with_lateness(_messages(spark, rows)), Layout(scratch)
-    overwrite_table(detect(silver.where("not is_late")), layout.gold)
+    publish_table(detect(silver.where("not is_late")), layout.gold)
     changes = updates.correct_stored_alerts(spark, layout, silver).collect()
     minute = lambda r: (r["window_start"] - START).seconds // 60
     assert {minute(r): (r["change"], r["tx_count"]) for r in changes} == {0: ("added", 2), 10: ("updated", 2), 30: ("removed", 17)}
-    assert same_rows(rounded(read_table(spark, layout.gold)), rounded(detect(silver)))
+    assert same_rows(rounded(read_published(spark, layout.gold)), rounded(detect(silver)))
     assert updates.correct_stored_alerts(spark, layout, silver).isEmpty()
 
 
