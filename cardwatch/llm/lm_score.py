@@ -29,6 +29,7 @@ HASH_SLOTS = 1 << 20
 _FOUR, _THREE, _TWO, _ONE = 0, HASH_SLOTS, 2 * HASH_SLOTS, 2 * HASH_SLOTS + 65536
 SLOTS = _ONE + 256
 PIECE_BYTES = 1 << 20
+BROADCAST_ROWS = 1_000_000  # labelled ids sent to every executor, 8 MB
 
 
 def gram_slots(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,8 +83,8 @@ class Model:
         return -np.log((self.counts[four] + back) / (np.maximum(self.counts[three], self.counts[four]) + self.strength))
 
 
-def score_against_target(docs: DataFrame, is_target: str, text: str = "text") -> DataFrame:
-    """``docs`` with n_tokens, target_loss, background_loss and their difference ``score``.
+def train(docs: DataFrame, is_target: str, text: str = "text") -> np.ndarray:
+    """Counts of the target and the background model, of fixed size.
 
     ``is_target`` names a boolean column; null counts as false.
     """
@@ -92,7 +93,12 @@ def score_against_target(docs: DataFrame, is_target: str, text: str = "text") ->
     counts[:, table["slot"]] = table[["target", "background"]].to_numpy(np.float64).T
     totals = counts[:, _ONE:].sum(1)
     counts = np.stack((counts[0], counts[1] * totals[0] / totals[1])) if totals[0] else counts[[1, 1]]
-    shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
+    return counts.astype(np.float32)
+
+
+def score_texts(docs: DataFrame, counts: np.ndarray, text: str = "text") -> DataFrame:
+    """``docs`` with n_tokens, target_loss, background_loss and their difference ``score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
     models: list[Model] = []
 
     @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
@@ -115,8 +121,15 @@ def score_against_target(docs: DataFrame, is_target: str, text: str = "text") ->
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def score_against_target(docs: DataFrame, is_target: str, text: str = "text") -> DataFrame:
+    """``docs`` scored by models of its own texts, see ``train`` and ``score_texts``."""
+    return score_texts(docs, train(docs, is_target, text), text)
+
+
 def documents_by_likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's loss difference, with documents labelled as good quality for a target."""
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
-    return score_against_target(docs, "is_target").drop("text", "is_target")
+    if good.count() <= BROADCAST_ROWS:
+        good = F.broadcast(good)  # else the join has to shuffle all texts
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_texts(docs, train(docs.join(good, "doc_id", "left"), "is_target")).drop("text")
