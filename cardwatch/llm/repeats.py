@@ -11,7 +11,7 @@ one document and come out alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.storage import stored
@@ -24,18 +24,14 @@ def with_row_key(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.withColumns({ROW_KEY[0]: F.xxhash64(F.col(doc_id)), ROW_KEY[1]: F.xxhash64(F.col(text))})
 
 
-def later_copies(spans: DataFrame, *agreeing: Column) -> DataFrame:
+def later_copies(spans: DataFrame) -> DataFrame:
     """Row keys and places of every span that has an earlier copy.
 
     ``spans`` holds the row key, ``doc`` (what orders documents), ``place``
-    and ``hash``.  Spans of one hash must also agree in ``agreeing``, which
-    are compared whole; where they differ, all of them stay.
+    and ``hash``.
     """
     place = F.struct("doc", *ROW_KEY, "place")
-    compared = [c for i, a in enumerate(agreeing) for c in (F.min(a).alias(f"__min{i}"), F.max(a).alias(f"__max{i}"))]
-    groups = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), *compared)
-    for i in range(len(agreeing)):
-        groups = groups.where(F.col(f"__min{i}") == F.col(f"__max{i}"))
+    groups = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
     # Stored, so that the join below shuffles both sides anew and can split a span that a third of all rows hold.
     repeated = stored(groups.where("copies > 1").select("hash", "first"), "repeated_spans")
     found = spans.select(*ROW_KEY, "doc", "place", "hash").join(repeated, "hash")

@@ -24,7 +24,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of several lines that occurred before; a text that was nothing else goes."""
+    """Cut passages of whole lines that occurred before; a text that was nothing else goes."""
     cleaned = line_dedup.remove_repeated_lines(docs).where(r"n_removed_lines = 0 or text rlike '\\S'")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))

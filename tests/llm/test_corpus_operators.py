@@ -179,6 +179,30 @@ def test_line_dedup_cuts_later_copies_only(spark, odd_docs):
     assert line_dedup.remove_repeated_lines(odd_docs).count() == odd_docs.count()
 
 
+def test_line_dedup_equals_a_search_for_all_repeated_passages(spark):
+    rnd = random.Random(11)
+    passages = [[prose(1000 * k + i, 60 // k) for i in range(k)] for k in (1, 2, 3, 5, 8)] * 6
+    texts = []
+    for n in range(60):
+        own = [prose(9000 + 20 * n + i, rnd.choice([3, 9, 25])) for i in range(8)]
+        texts.append([*own[:4], *passages[n // 2], *own[4:], "", prose(99, 12)])
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    seen, expected = set(), {}
+    for n, lines in enumerate(texts):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                body = "\n".join(lines[a:b])
+                if len(body.split()) >= line_dedup.MIN_WORDS:
+                    gone |= set(range(a, b)) if body in seen else set()
+                    seen.add(body)
+        expected[n] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    # Chunks this long are whole texts, which leaves the runs to find every passage.
+    assert dict(texts_of(line_dedup.remove_repeated_lines(docs, mean_lines=1 << 40))) == expected
+    for n, text in texts_of(line_dedup.remove_repeated_lines(docs)):
+        assert len(set(passages[n // 2]) & set(text.split("\n"))) == (len(passages[n // 2]) if n in (0, 2, 4, 6, 8) else 0)
+
+
 def test_span_dedup_removes_long_repeated_passages(spark, odd_docs):
     passage = prose(7, 60) + ". " + prose(8, 5) + "."
     docs = spark.createDataFrame([(i, f"{prose(20 + i, 15)}.\n{passage}\n{prose(40 + i, 15)}.") for i in range(3)] + [(9, prose(90, 80))], "doc_id long, text string")
