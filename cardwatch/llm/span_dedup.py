@@ -3,9 +3,11 @@
 Every run of ``run`` consecutive sentences is hashed and joined globally.  A
 sentence goes when any run over it has an earlier copy, in another document or
 further up in the same one.  Sentences longer than ``max_words`` words are cut
-into pieces of that length first, so a long passage always holds several.  Runs
-of fewer than ``min_chars`` characters are too common to mean a copy; there the
-run covers ``LONG_RUN`` sentences.
+into pieces first, so a long passage holds several.  A cut lies where the hash
+of two neighbouring words is the least within ``REACH`` words on either side:
+equal passages are cut alike wherever they start.  Runs of fewer than
+``min_chars`` characters are too common to mean a copy; there the run covers
+``LONG_RUN`` sentences.
 
 Null texts stay null, empty ones empty; what remains keeps its white space.
 """
@@ -22,18 +24,38 @@ RUN = 3
 LONG_RUN = 8
 MAX_WORDS = 12
 MIN_CHARS = 40
+REACH = 3
 
 
 def sentences(text: Column, max_words: int = MAX_WORDS) -> Column:
     """The sentences of a text with the white space around them; joined they give it back."""
 
+    def cuts(words: Column) -> Column:
+        """After how many words each piece ends."""
+        last = F.size(words)
+        pairs = F.transform(F.sequence(F.lit(1), last - 1), lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i)))
+        around = lambda hashes, i: F.slice(hashes, F.greatest(i - REACH, F.lit(1)), F.least(i, F.lit(REACH + 1)) + REACH)
+        inner = let(
+            pairs,
+            lambda hashes: F.filter(
+                F.sequence(F.lit(1), last - 1), lambda i: F.get(hashes, i - 1) == F.array_min(around(hashes, i))
+            ),
+        )
+        return F.concat(inner, F.array(last))
+
     def pieces(sentence: Column) -> Column:
         whole = F.array(sentence)
         cut = let(
             F.split(sentence, "(?<= )(?=[^ ])"),
-            lambda words: F.transform(
-                F.sequence(F.lit(1), F.size(words), F.lit(max_words)),
-                lambda i: F.array_join(F.slice(words, i, F.lit(max_words)), ""),
+            lambda words: let(
+                cuts(words),
+                lambda ends: F.transform(
+                    ends,
+                    lambda end, i: let(
+                        F.when(i == 0, 0).otherwise(F.get(ends, i - 1)),
+                        lambda start: F.array_join(F.slice(words, start + 1, end - start), ""),
+                    ),
+                ),
             ),
         )
         return F.when(F.size(F.split(sentence, " ")) <= max_words, whole).otherwise(cut)

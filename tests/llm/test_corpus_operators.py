@@ -214,6 +214,17 @@ def test_span_dedup_removes_long_repeated_passages(spark, odd_docs):
     assert span_dedup.remove_repeated_spans(odd_docs).count() == odd_docs.count()
 
 
+def test_span_dedup_finds_passages_at_any_offset_in_unpunctuated_text(spark):
+    passages = [prose(5000 + i, 60) for i in range(50)]
+    texts = [f"{prose(6000 + i, 20 + i % 13)} {passages[i % 50]} {prose(7000 + i, 30)}" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(texts_of(span_dedup.remove_repeated_spans(docs)))
+    for i in range(50):
+        middle = " ".join(passages[i].split(" ")[25:35])
+        assert got[i] == texts[i] and middle not in got[50 + i]
+        assert got[50 + i].startswith(prose(6050 + i, 20 + (50 + i) % 13)) and got[50 + i].endswith(prose(7050 + i, 30))
+
+
 def test_archives_give_back_every_page(spark, scratch):
     long = "é漢\r\n\r\nWARC/1.1\r\n" * 400
     pages = [(1, "http://a\r\nX: y", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, None, long), (7, "u", "")]
