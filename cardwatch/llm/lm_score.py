@@ -1,12 +1,15 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 A target model counts the texts that a user wants more of, a background model
-counts all texts.  Both read UTF-8 bytes, so they share one vocabulary, and
-both are tables of the same fixed number of slots, whatever the size of the
-corpus.  Background counts are scaled to the target's size, so that both
-models smooth alike.  A document's score is its mean loss per byte under the
-target model minus that under the background model: lower is closer to the
-target.
+counts all texts.  Both read UTF-8 bytes, so they share one vocabulary.  The
+counts are a stored table with one row for every four-byte gram that occurs,
+which grows with the corpus; contexts, pairs and single bytes are sums over it.
+Background counts are scaled to the target's size, so that both models smooth
+alike.  A document's score is its mean loss per byte under the target model
+minus that under the background model: lower is closer to the target.
+
+To score, texts are put in blocks of some megabytes, and each block is joined
+to the losses of its own grams, so no task holds the whole table.
 
 Null and empty texts have no tokens and no score.  Without any target text
 both models are equal and every score is 0.
@@ -17,107 +20,166 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from cardwatch.llm.columns import read_table, without
+from cardwatch.llm.storage import stored
 
-HASH_SLOTS = 1 << 20
-# Where the counts of each order start: four bytes, their three-byte contexts, pairs, single bytes.
-_FOUR, _THREE, _TWO, _ONE = 0, HASH_SLOTS, 2 * HASH_SLOTS, 2 * HASH_SLOTS + 65536
-SLOTS = _ONE + 256
 PIECE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 23
+STRENGTH = 4.0  # how many observations the shorter context counts for
 BROADCAST_ROWS = 1_000_000  # labelled ids sent to every executor, 8 MB
 
 
-def gram_slots(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The slots of the four-byte gram, its context, the pair and the byte that end at each byte."""
-    byte = np.concatenate((np.full(3, 10, np.uint32), data.astype(np.uint32)))
-    context = byte[:-3] << 16 | byte[1:-2] << 8 | byte[2:-1]
-    mixed = (context * np.uint32(0x9E3779B1)) ^ (byte[3:] * np.uint32(0x85EBCA77))
-    fold = lambda h: (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(12)
-    return fold(mixed), _THREE + fold(context), _TWO + (byte[2:-1] << 8 | byte[3:]), _ONE + byte[3:]
-
-
-def _pieces(text: str | None) -> Iterator[np.ndarray]:
+def grams(text: str | None) -> Iterator[np.ndarray]:
+    """The four-byte gram that ends at each byte, as a number; a text starts after line breaks."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     for at in range(0, len(data), PIECE_BYTES):
-        yield data[at : at + PIECE_BYTES]
+        byte = np.concatenate((np.full(3, 10, np.uint32), data[at : at + PIECE_BYTES].astype(np.uint32)))
+        yield byte[:-3] << 24 | byte[1:-2] << 16 | byte[2:-1] << 8 | byte[3:]
 
 
 def count_grams(docs: DataFrame, text: str, is_target: str) -> DataFrame:
-    """(slot, target, background) counts of all texts; each task adds up its own first."""
+    """(gram, target, background) counts of all texts; each task adds up some megabytes at a time."""
+
+    def added_up(found: list[np.ndarray], wanted: list[np.ndarray]) -> pa.RecordBatch:
+        gram, background = np.unique(np.concatenate(found), return_counts=True)
+        target = np.zeros(len(gram), np.int64)
+        if wanted:
+            some, n = np.unique(np.concatenate(wanted), return_counts=True)
+            target[np.searchsorted(gram, some)] = n
+        columns = [pa.array(gram.astype(np.int64)), pa.array(target), pa.array(background.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["gram", "target", "background"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), np.int64)
+        found, wanted, size = [], [], 0
         for batch in batches:
             for value, target in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                for piece in _pieces(value.as_py()):
-                    for slots in gram_slots(piece):
-                        np.add.at(counts[1], slots, 1)
-                        if target:
-                            np.add.at(counts[0], slots, 1)
-        used = np.flatnonzero(counts[1])
-        columns = [pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])]
-        yield from pa.Table.from_arrays(columns, ["slot", "target", "background"]).to_batches(max_chunksize=65536)
-
-    counted = docs.select(F.col(text), F.col(is_target)).mapInArrow(count, "slot long, target long, background long")
-    return counted.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
+                for piece in grams(value.as_py()):
+                    found.append(piece)
+                    if target:
+                        wanted.append(piece)
+                    size += len(piece)
+                    if size >= BLOCK_BYTES:
+                        yield added_up(found, wanted)
+                        found, wanted, size = [], [], 0
+        if found:
+            yield added_up(found, wanted)
 
-class Model:
-    """Losses per byte from one table of counts, backing off from four bytes to two to one."""
+    counted = docs.select(F.col(text), F.col(is_target)).mapInArrow(count, "gram long, target long, background long")
+    return counted.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
-    def __init__(self, counts: np.ndarray, strength: float = 4.0):
-        self.counts, self.strength = counts.astype(np.float32), np.float32(strength)
-        one = self.counts[_ONE:]
-        self.single = (one + 1) / (one.sum() + 256)
-        pairs = self.counts[_TWO:_ONE].reshape(256, 256)
-        self.pair = ((pairs + strength * self.single) / (pairs.sum(1, keepdims=True) + strength)).ravel()
 
-    def loss(self, slots: tuple[np.ndarray, ...]) -> np.ndarray:
-        four, three, two, _ = slots
-        back = self.strength * self.pair[two - _TWO]
-        return -np.log((self.counts[four] + back) / (np.maximum(self.counts[three], self.counts[four]) + self.strength))
-
-
-def train(docs: DataFrame, is_target: str, text: str = "text") -> np.ndarray:
-    """Counts of the target and the background model, of fixed size.
+def train(docs: DataFrame, is_target: str, text: str = "text") -> DataFrame:
+    """The stored counts of the target and the background model, one row a gram.
 
     ``is_target`` names a boolean column; null counts as false.
     """
-    table = count_grams(docs, text, is_target).toPandas()
-    counts = np.zeros((2, SLOTS), np.float64)
-    counts[:, table["slot"]] = table[["target", "background"]].to_numpy(np.float64).T
-    totals = counts[:, _ONE:].sum(1)
-    counts = np.stack((counts[0], counts[1] * totals[0] / totals[1])) if totals[0] else counts[[1, 1]]
-    return counts.astype(np.float32)
+    return stored(count_grams(docs, text, is_target), "gram_counts")
+
+
+def gram_losses(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """``wanted`` (distinct ``gram``) with its loss under both models, backing off from four bytes to two to one."""
+    models = ("target", "background")
+    total = counts.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in models]).first()
+    if total["target"]:
+        scaled = {"target": F.col("target"), "background": F.col("background") * (total["target"] / total["background"])}
+    else:
+        scaled = {m: F.col("background") for m in models}
+    size = float(total["target"] or total["background"])
+    table = counts.select("gram", *[scaled[m].cast("double").alias(m) for m in models])
+
+    def joined(rows: DataFrame, source: DataFrame, name: str, key: Column) -> DataFrame:
+        """``rows`` with the summed counts of all grams that agree with theirs in ``key``."""
+        sums = source.groupBy(key.alias(name)).agg(*[F.sum(m).alias(f"{name}_{m}") for m in models])
+        return rows.withColumn(name, key).join(sums, name, "left").drop(name)
+
+    gram = F.col("gram")
+    pairs = table.groupBy(gram.bitwiseAND(0xFFFF).alias("gram")).agg(*[F.sum(m).alias(m) for m in models])
+    rows = wanted.join(table.select("gram", *[F.col(m).alias(f"four_{m}") for m in models]), "gram", "left")
+    rows = joined(rows, table, "three", F.shiftright(gram, 8))
+    # Pairs and bytes have few values, so their losses are joined once per pair.
+    short = wanted.select(gram.bitwiseAND(0xFFFF).alias("gram")).distinct()
+    short = joined(short, pairs, "two", gram.bitwiseAND(0xFFFF))
+    short = joined(short, pairs, "before", F.shiftright(gram, 8).bitwiseAND(0xFF))
+    short = joined(short, pairs, "one", gram.bitwiseAND(0xFF))
+    n = lambda name, m: F.coalesce(F.col(f"{name}_{m}"), F.lit(0.0))
+    single = lambda m: (n("one", m) + 1) / (size + 256)
+    pair = lambda m: (n("two", m) + STRENGTH * single(m)) / (n("before", m) + STRENGTH)
+    short = short.select(gram.alias("pair"), *[pair(m).alias(f"pair_{m}") for m in models])
+    rows = rows.withColumn("pair", gram.bitwiseAND(0xFFFF)).join(F.broadcast(short), "pair")
+    loss = lambda m: -F.log((n("four", m) + STRENGTH * F.col(f"pair_{m}")) / (n("three", m) + STRENGTH))
+    return rows.select("gram", *[loss(m).alias(f"{m}_loss") for m in models])
+
+
+def in_blocks(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``__block``, a number that neighbouring texts of about ``BLOCK_BYTES`` share."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            blocks = []
+            for value in batch.column(text):
+                if size >= BLOCK_BYTES:
+                    block, size = block + 1, 0
+                blocks.append(block)
+                size += len(value.as_py() or "")
+            columns = [*batch.columns, pa.array(blocks, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "__block"])
 
+    return docs.mapInArrow(number, StructType([*docs.schema]).add("__block", LongType()))
 
-def score_texts(docs: DataFrame, counts: np.ndarray, text: str = "text") -> DataFrame:
+
+def score_texts(docs: DataFrame, counts: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with n_tokens, target_loss, background_loss and their difference ``score``."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    models: list[Model] = []
 
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        if not models:
-            models.extend(map(Model, shared.value))
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row(block: int, found: list[np.ndarray]) -> pa.RecordBatch:
+            gram = np.unique(np.concatenate(found)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), block)), pa.array(gram)], ["__block", "gram"])
+
+        now, found, size = None, [], 0
+        for batch in batches:
+            for block, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if found and (block != now or size >= BLOCK_BYTES):
+                    yield row(now, found)
+                    found, size = [], 0
+                now = block
+                for piece in grams(value.as_py()):
+                    found.append(piece)
+                    size += len(piece)
+        if found:
+            yield row(now, found)
+
+    def losses(texts: pa.Table, table: pa.Table) -> pa.Table:
+        order = np.argsort(table["gram"].to_numpy())
+        known = table["gram"].to_numpy()[order]
+        models = [table[m].to_numpy()[order] for m in added[1:]]
         rows = []
-        for text_ in texts:
+        for value in texts[text]:
             n, total = 0, np.zeros(2)
-            for piece in _pieces(text_):
-                slots = gram_slots(piece)
+            for piece in grams(value.as_py()):
+                at = np.searchsorted(known, piece.astype(np.int64))
                 n += len(piece)
-                total += [m.loss(slots).sum(dtype=np.float64) for m in models]
+                total += [m[at].sum() for m in models]
             rows.append((n, *(total / n if n else (None, None))))
-        return pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"])
+        kept = texts.drop_columns(["__block"])
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+        return pa.Table.from_arrays([*kept.columns, *columns], [*kept.column_names, *added])
 
     added = ["n_tokens", "target_loss", "background_loss"]
-    kept = [F.col(f"`{c}`") for c in without(docs, *added, "score").columns]
-    scored = docs.withColumn("__losses", losses(F.col(text))).select(*kept, *[F.col(f"__losses.{c}") for c in added])
+    types = [pa.int64(), pa.float64(), pa.float64()]
+    rest = without(docs, *added, "score")
+    blocks = stored(in_blocks(rest, text), "text_blocks")
+    wanted = blocks.select("__block", text).mapInArrow(needed, "__block long, gram long").distinct()
+    wanted = stored(wanted, "block_grams")
+    own = wanted.join(gram_losses(wanted.select("gram").distinct(), counts), "gram")
+    schema = StructType([*rest.schema, *StructType.fromDDL("n_tokens long, target_loss double, background_loss double")])
+    scored = blocks.groupBy("__block").cogroup(own.groupBy("__block")).applyInArrow(losses, schema)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 

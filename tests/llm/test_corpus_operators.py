@@ -274,3 +274,28 @@ def test_lm_score_prefers_texts_like_the_target(spark, odd_docs):
     assert means[True] < 0 < means[False]
     rows = lm_score.score_against_target(odd_docs.withColumn("good", F.lit(None).cast("boolean")), "good").collect()
     assert len(rows) == odd_docs.count() and all(r["score"] == (0 if r["text"] else None) for r in rows)
+
+
+def test_lm_score_equals_exact_counts_of_very_many_grams(spark):
+    rnd = random.Random(3)  # made-up text of random characters from many scripts
+    texts = ["".join(chr(rnd.randrange(0x100, 0xD000)) for _ in range(9000)) for _ in range(30)] + ["", None]
+    docs = spark.createDataFrame([(i, t, i % 3 == 0) for i, t in enumerate(texts)], "doc_id long, text string, good boolean")
+    counts = [[Counter() for _ in range(5)] for _ in range(2)]
+    grams = {i: [d[k : k + 4] for k in range(len(d) - 3)] for i, t in enumerate(texts) if t for d in [b"\n\n\n" + t.encode()]}
+    for i, found in grams.items():
+        for model in counts[i % 3 != 0 :]:
+            for g in found:
+                for c, key in zip(model, (g, g[:3], g[2:], g[2:3], g[3:]), strict=True):
+                    c[key] += 1
+    totals = [sum(m[4].values()) for m in counts]
+
+    def loss(g, m):
+        four, three, two, before, one = (c[k] * totals[0] / totals[m] for c, k in zip(counts[m], (g, g[:3], g[2:], g[2:3], g[3:]), strict=True))
+        pair = (two + 4 * (one + 1) / (totals[0] + 256)) / (before + 4)
+        return -np.log((four + 4 * pair) / (three + 4))
+
+    for row in lm_score.score_against_target(docs, "good").collect():
+        found = grams.get(row["doc_id"])
+        expected = [np.mean([loss(g, m) for g in found]) for m in range(2)] if found else [None, None]
+        assert [row["target_loss"], row["background_loss"]] == (pytest.approx(expected) if found else expected)
+    assert lm_score.score_against_target(docs.where("doc_id >= 30"), "good").where("score is null").count() == 2
