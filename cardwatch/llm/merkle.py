@@ -137,7 +137,7 @@ def build_manifest(rows: DataFrame, group: str, order: list[str], digest: str =
     named = without(rows, *_OWN_COLUMNS).withColumnRenamed(digest, "digest")
     leaves = ranked(named, [*order, "digest"], group, "manifest_leaves")
     subroots, records = _grow(leaves, group)
-    tops = ranked(subroots, [group], name="manifest_groups").withColumn("dataset", F.lit(0))
+    tops = ranked(subroots.withColumn("dataset", F.lit(0)), [group], name="manifest_groups")
     root, top_records = _grow(tops, "dataset")
     start = root.select("dataset", F.col("digest").alias("node"), F.col("digest").alias("root"), F.array().cast(_STEPS).alias("path"))
     groups = _descend(start, "dataset", top_records, tops).select(group, F.col("digest").alias("subroot"), "root", "path")
