@@ -23,7 +23,7 @@ from cardwatch.llm.shingles import mix
 MAX_WORDS = 4
 DIGITS = 1 << 11
 TRIE_PHRASES = DIGITS * DIGITS // MAX_WORDS // 2  # their words always have a number of two digits
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 _TRIES = 64
 NO_LANGUAGE = "und"
 
@@ -82,7 +82,7 @@ def words_in_chunks(texts: Iterable[tuple[str | None, str | None]], chunk_bytes:
         nonlocal up, down, size
         if held:
             if size + 2 > len(up):
-                up, down = _powers(_BASE, 2 * size + 2), _powers(_UNBASE, 2 * size + 2)
+                up, down = _powers(_BASE, size + 2), _powers(_UNBASE, size + 2)
             seed = int.from_bytes(hashlib.blake2b(language.encode(), digest_size=8).digest(), "big")
             yield language, _words(held, [seed] * len(held), up, down)
             held.clear()
@@ -98,11 +98,11 @@ def words_in_chunks(texts: Iterable[tuple[str | None, str | None]], chunk_bytes:
             cut = len(rest)
             if cut > chunk_bytes:
                 cut = max(rest.rfind(mark, 0, chunk_bytes) for mark in _BREAKS) + 1 or cut
+            if size + cut > chunk_bytes:
+                yield from flush()
             held.append(rest[:cut])
             size += cut + 1
             rest = rest[cut:]
-            if size >= chunk_bytes:
-                yield from flush()
     yield from flush()
 
 
