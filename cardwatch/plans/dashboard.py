@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import reports, sketches
 from cardwatch.plans.inputs import ALERTS, load
-from cardwatch.plans.publish import publish_views, read_snapshot
+from cardwatch.plans.publish import publish_views, view_counts
 from cardwatch.schema import DAILY_STATS_COLUMNS
 from cardwatch.plans.sql_fragments import FLAT_ALERTS_CTE, utc_date_sql
 from cardwatch.sources.tables import Layout, publish_table, run_folder
@@ -155,4 +155,4 @@ FROM alerts WHERE user_id = '{LOOKUP_USER}' ORDER BY window_start DESC"""
 
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four dashboard views from one state of the alerts, and count what each holds."""
-    return publish_views(read_snapshot(_alerts(spark, data_dir)), run_folder(spark, "dashboard"))
+    return view_counts(publish_views(_alerts(spark, data_dir), Layout(run_folder(spark, "dashboard"))))

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.config import DEFAULT_CLEANING, DEFAULT_DETECTION, CleaningRules, DetectionRules
 from cardwatch.operators import reports
-from cardwatch.plans.publish import publish_views, read_snapshot
+from cardwatch.plans.publish import publish_views
 from cardwatch.schema import ALERT_COLUMNS, DAILY_STATS_COLUMNS
 from cardwatch.sources.messages import read_messages
-from cardwatch.sources.tables import Layout, publish_table, read_table, run_folder, run_until_caught_up
+from cardwatch.sources.tables import Layout, publish_table, read_table, run_until_caught_up
 from cardwatch.streaming.jobs import clean_stream, detect_stream, ingest_stream, layer_stream
 
 
@@ -48,27 +48,6 @@ def run_streams(
     return layout
 
 
-@dataclass
-class DashboardViews:
-    """The dashboard's data: listing, trend, top users and details."""
-
-    listing: DataFrame
-    trend: DataFrame
-    users: DataFrame
-    details: DataFrame
-
-
-def dashboard_views(spark: SparkSession, layout: Layout) -> DashboardViews:
-    """Views over a snapshot of the gold table; nothing is stored."""
-    alerts = read_table(spark, layout.gold)
-    return DashboardViews(
-        listing=reports.alert_listing(alerts),
-        trend=reports.alerts_over_time(alerts),
-        users=reports.top_users(alerts),
-        details=reports.alert_details(alerts),
-    )
-
-
 def publish_daily(spark: SparkSession, layout: Layout) -> DataFrame:
     """Replace the daily statistics table from the gold table and return it."""
     alerts = read_table(spark, layout.gold).select(*ALERT_COLUMNS)
@@ -81,8 +60,10 @@ def run_pipeline(
     layout: Layout,
     cleaning: CleaningRules = DEFAULT_CLEANING,
     detection: DetectionRules = DEFAULT_DETECTION,
-) -> tuple[DashboardViews, DataFrame]:
-    """Streams, then the dashboard views and the daily statistics table."""
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Streams, then the published dashboard views by name and the daily statistics table.
+
+    Other sessions read the views with ``publish.read_views`` on the same layout.
+    """
     run_streams(spark, source, layout, cleaning, detection)
-    publish_views(read_snapshot(read_table(spark, layout.gold)), run_folder(spark, "dashboard"))
-    return dashboard_views(spark, layout), publish_daily(spark, layout)
+    return publish_views(read_table(spark, layout.gold), layout), publish_daily(spark, layout)

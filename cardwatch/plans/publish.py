@@ -1,14 +1,21 @@
-"""Publish the dashboard views as stored tables under fixed names."""
+"""Publish the dashboard views as stored tables that any session reads under fixed names."""
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import reports
-from cardwatch.sources.tables import overwrite_table, read_table, run_folder
+from cardwatch.sources.tables import (
+    Layout,
+    overwrite_table,
+    publish_tables,
+    published_version,
+    read_table,
+    run_folder,
+)
 
 VIEWS = {
     "alert_listing": reports.alert_listing,
@@ -25,22 +32,23 @@ def read_snapshot(alerts: DataFrame) -> DataFrame:
     return read_table(alerts.sparkSession, path, schema=alerts.schema)
 
 
-def publish_views(alerts: DataFrame, folder: str) -> DataFrame:
-    """Store every view in the new ``folder``, then switch its name in the session over to it.
+def read_views(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """The stored views by name, all from the last complete run."""
+    folder = published_version(spark, layout.dashboard)
+    return {name: read_table(spark, posixpath.join(folder, name)) for name in VIEWS}
 
-    A name keeps pointing at the last complete version until all four new ones
-    are written, so readers never miss one.  Returns per view its rows and the
-    alert rows that they account for.
-    """
-    spark, stored = alerts.sparkSession, {}
-    for name, view in VIEWS.items():
-        path = posixpath.join(folder, name)
-        built = view(alerts)
-        overwrite_table(built, path)
-        stored[name] = read_table(spark, path, schema=built.schema)
+
+def publish_views(alerts: DataFrame, layout: Layout) -> dict[str, DataFrame]:
+    """Store all four views of one state of ``alerts`` and switch readers over to them together."""
+    snapshot = read_snapshot(alerts)
+    publish_tables({name: view(snapshot) for name, view in VIEWS.items()}, layout.dashboard)
+    return read_views(alerts.sparkSession, layout)
+
+
+def view_counts(views: dict[str, DataFrame]) -> DataFrame:
+    """Per stored view its rows and the alert rows that they account for."""
     counts = None
-    for name, table in stored.items():
-        table.createOrReplaceTempView(name)
+    for name, table in views.items():
         alerts_in = F.sum("anomaly_count") if "anomaly_count" in table.columns else F.count(F.lit(1))
         row = table.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(alerts_in, F.lit(0)).alias("alert_count"))
         row = row.select(F.lit(name).alias("view_name"), "row_count", "alert_count")

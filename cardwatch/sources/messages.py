@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -52,29 +53,34 @@ def read_messages(
 
 @dataclass
 class TapResult:
-    """Outcome of a stream tap: the preview table and any failure."""
+    """Outcome of a stream tap: the preview, whether it holds all available input, and any failure."""
 
     name: str
     preview: DataFrame
+    complete: bool
     error: str | None
 
 
-def tap_stream(stream: DataFrame, name: str, seconds: float | None = 10.0) -> TapResult:
-    """Connection check: stream rows into the in-memory table ``name``.
+def tap_stream(stream: DataFrame, name: str, seconds: float | None = 10.0, rows: int | None = 10_000) -> TapResult:
+    """Connection check: stream rows into the in-memory table ``name``, within a budget.
 
-    Runs until the available input is read or ``seconds`` pass, then stops
-    the query and reports its failure, if any.  The memory sink keeps rows
-    on the driver, so this is for previews, not for production volumes.
+    The tap stops by itself when the available input is read, when ``seconds``
+    have passed or when the preview holds ``rows`` rows; ``complete`` says
+    whether the first came true.  A failure of the stream is reported, not
+    raised.  The preview lies in the driver's memory, so lift the row budget
+    (None) only for small inputs.
     """
-    query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+    spark = stream.sparkSession
+    # One row beyond the budget tells a cut preview from one that just fits.
+    read = stream if rows is None else stream.limit(rows + 1)
+    query = read.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+    ended, error = False, None
     try:
-        if seconds is None:
-            query.awaitTermination()
-        else:
-            query.awaitTermination(seconds)
-    except Exception as exc:  # a failed stream is reported, not raised
-        return TapResult(name, stream.sparkSession.table(name), str(exc))
+        ended = bool(query.awaitTermination(seconds)) if seconds is not None else query.awaitTermination() is None
+    except StreamingQueryException as failure:
+        error = str(failure)
     finally:
         query.stop()
-    failure = query.exception()
-    return TapResult(name, stream.sparkSession.table(name), None if failure is None else str(failure))
+    preview = spark.table(name)
+    cut = rows is not None and preview.count() > rows
+    return TapResult(name, preview.limit(rows) if cut else preview, ended and not cut and error is None, error)

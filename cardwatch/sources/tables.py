@@ -78,25 +78,38 @@ def _newest_version(spark: SparkSession, path: str) -> int:
         return 0
 
 
+def published_version(spark: SparkSession, path: str) -> str:
+    """Folder of the last complete version of what ``publish_tables`` writes to ``path``."""
+    return posixpath.join(path, "versions", str(_newest_version(spark, path) % KEPT_VERSIONS))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The last complete version of a table that ``publish_table`` writes."""
-    return read_table(spark, posixpath.join(path, "versions", str(_newest_version(spark, path) % KEPT_VERSIONS)))
+    return read_table(spark, published_version(spark, path))
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a whole table while others read it; ``df`` may be made from the table itself.
+def publish_tables(tables: dict[str, DataFrame], path: str) -> str:
+    """Replace a set of whole tables together while others read them; returns the new version's folder.
 
-    The new version gets a folder of its own and counts only once it is
-    complete, so ``read_published`` always finds one, also after a failed
-    write.  The last ``KEPT_VERSIONS`` stay, for queries that still read them;
-    older ones make room.  A table has one writer at a time.
+    The new version gets a folder of its own and counts only once all its
+    tables are complete, so readers always find one, all from the same run,
+    also after a failed write.  The last ``KEPT_VERSIONS`` stay, for queries
+    that still read them; older ones make room.  A set has one writer at a time.
     """
-    spark = df.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     version = _newest_version(spark, path) + 1
     place = str(version % KEPT_VERSIONS)
-    overwrite_table(df, posixpath.join(path, "versions", place))
+    folder = posixpath.join(path, "versions", place)
+    for name, table in tables.items():
+        overwrite_table(table, posixpath.join(folder, name) if name else folder)
     overwrite_table(spark.range(version, version + 1, 1, 1), posixpath.join(path, "complete", place))
-    return read_published(spark, path)
+    return folder
+
+
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace one whole table while others read it; ``df`` may be made from the table itself."""
+    publish_tables({"": df}, path)
+    return read_published(df.sparkSession, path)
 
 
 @contextmanager
@@ -215,6 +228,10 @@ class Layout:
     def daily_stats(self) -> str:
         return self.table("daily_stats")
 
+    @property
+    def dashboard(self) -> str:
+        return self.table("dashboard")
+
     @property
     def quarantine(self) -> str:
         return self.table("quarantine")
