@@ -1,4 +1,4 @@
-"""Loading the three input tables of a data folder."""
+"""Loading the input tables of a data folder."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.schema import ALERT_HISTORY_SCHEMA, BRONZE_SCHEMA, MESSAGES_SCHEMA
+from cardwatch.schema import ALERT_HISTORY_SCHEMA, BRONZE_SCHEMA, DETECTION_LOG_SCHEMA, MESSAGES_SCHEMA
 
 MESSAGES = "payment_messages"
 BRONZE = "txn_bronze"
 ALERTS = "alert_history"
+VERDICTS = "detection_log"
 
-_SCHEMAS = {MESSAGES: MESSAGES_SCHEMA, BRONZE: BRONZE_SCHEMA, ALERTS: ALERT_HISTORY_SCHEMA}
+_SCHEMAS = {MESSAGES: MESSAGES_SCHEMA, BRONZE: BRONZE_SCHEMA, ALERTS: ALERT_HISTORY_SCHEMA, VERDICTS: DETECTION_LOG_SCHEMA}
 
 
 def table_file(data_dir: str, name: str) -> str:

@@ -80,6 +80,24 @@ ALERT_HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+# Verdicts on user windows as detection runs log them, one row per verdict written.
+DETECTION_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType(), True),
+        T.StructField("written_at", T.TimestampType(), True),
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("checkpoint_id", T.StringType(), True),
+        T.StructField("window_start", T.TimestampType(), True),
+        T.StructField("window_end", T.TimestampType(), True),
+        T.StructField("user_id", T.StringType(), True),
+        T.StructField("avg_amount", T.DoubleType(), True),
+        T.StructField("std_amount", T.DoubleType(), True),
+        T.StructField("max_amount", T.DoubleType(), True),
+        T.StructField("tx_count", T.LongType(), True),
+        T.StructField("is_anomaly", T.BooleanType(), True),
+    ]
+)
+
 # Alerts as this library writes them: window bounds flattened.
 ALERT_COLUMNS = [
     "window_start",

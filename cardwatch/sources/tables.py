@@ -83,6 +83,11 @@ def published_version(spark: SparkSession, path: str) -> str:
     return posixpath.join(path, "versions", str(_newest_version(spark, path) % KEPT_VERSIONS))
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a complete version yet."""
+    return _newest_version(spark, path) > 0
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The last complete version of a table that ``publish_table`` writes."""
     return read_table(spark, published_version(spark, path))

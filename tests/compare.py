@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("payment_messages", "txn_bronze", "alert_history")
+TABLES = ("payment_messages", "txn_bronze", "alert_history", "detection_log")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
