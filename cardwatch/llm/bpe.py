@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.columns import read_table, without
+from cardwatch.llm.storage import stored
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 200_000
@@ -48,6 +49,8 @@ SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _UNIT = regex.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_PAIRED_SPACES = [f"{c} " for c in map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])]
+_ASCII_PAIRS = [pair for pair in _PAIRED_SPACES if pair.isascii()]
 _NONE = (1 << 60, -1)  # ranks behind every merge
 _END = 256  # the symbol that closes a word in the automaton
 
@@ -232,7 +235,7 @@ def units(text: str) -> list[str]:
     Equal units split into equal words wherever they stand, so each distinct
     one needs splitting once.
     """
-    if "  " in text:
+    if any(pair in text for pair in (_ASCII_PAIRS if text.isascii() else _PAIRED_SPACES)):
         return _UNIT.findall(text)
     first, *others = text.split(" ")
     return [first, *map(" ".__add__, others)]
@@ -256,11 +259,10 @@ class Encoder:
     def _ids_of(self, words: Sequence[bytes]) -> Iterator[Sequence[int]]:
         ids, starts = self.lexicon.ids, self.lexicon.starts
         places = look_up(self.lexicon.automaton, words)
-        known = places >= 0
-        bounds = zip(starts[places * known].tolist(), starts[places * known + 1].tolist())
-        flat = ids.tolist() if known.any() else []
-        for word, found, (a, b) in zip(words, known.tolist(), bounds, strict=True):
-            yield flat[a:b] if found else self.vocabulary.merge(word)
+        known = places[places >= 0]
+        bounds = zip(starts[known].tolist(), starts[known + 1].tolist(), strict=True)
+        for word, place in zip(words, places.tolist(), strict=True):
+            yield ids[slice(*next(bounds))].tolist() if place >= 0 else self.vocabulary.merge(word)
 
     def _learn(self) -> None:
         """Resolve the units that were numbered since the last call."""
@@ -316,7 +318,10 @@ def decode(tokens: np.ndarray, ids: np.ndarray) -> str:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent words of all texts, as the split pattern cuts them."""
+    """At most the ``n`` most frequent words of all texts, as the split pattern cuts them.
+
+    Words that are about equally frequent are listed together or not at all.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -340,7 +345,11 @@ def frequent_words(docs: DataFrame, text: str = "text", n: int = LEXICON_WORDS)
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(count, "word string, n long")
     total = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1 and length(word) < 64")
-    return [r["word"] for r in total.orderBy(F.desc("n"), "word").limit(n).collect()]
+    total = stored(total.withColumn("step", F.floor(F.log2("n") * 16)), "word_counts")
+    # Counts on a scale of a few hundred steps tell how far down the list goes, so only listed words are collected.
+    steps = sorted(total.groupBy("step").count().collect(), reverse=True)
+    listed = sum(so_far <= n for so_far in itertools.accumulate(r["count"] for r in steps))
+    return [r["word"] for r in total.where(F.col("step") >= steps[listed - 1]["step"]).select("word").collect()] if listed else []
 
 
 def _shipped(spark: SparkSession, lexicon: Lexicon) -> list[str]:

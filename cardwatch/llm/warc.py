@@ -108,16 +108,20 @@ def archive_segments(pages: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFr
 
 
 def write_archives(
-    pages: DataFrame, path: str, min_bytes: int = REVISIT_FROM_BYTES, chunk_chars: int = CHUNK_CHARS,
-    records_per_file: int = 100_000,
+    pages: DataFrame, path: str, min_bytes: int = REVISIT_FROM_BYTES, chunk_chars: int = CHUNK_CHARS
 ) -> None:
-    """Write ``pages`` (page_id, url, html) as gzipped WARC files into the new folder ``path``."""
+    """Write ``pages`` (page_id, url, html) as gzipped WARC files into the new folder ``path``.
+
+    Each task writes one file, so the segments of a long record stay together
+    and in order.  Pages that share an id get equal record ids.
+    """
     known = revisits(pages, min_bytes).withColumnsRenamed({"page_id": "of_page", "digest": "of_digest"})
     marked = pages.select("page_id", "url", "html").join(
         known, (F.col("page_id") == F.col("of_page")) & (F.sha1("html") == F.col("of_digest")), "left"
     )
     segments = archive_segments(marked, chunk_chars)
-    segments.write.option("maxRecordsPerFile", records_per_file).text(path, compression="gzip", lineSep=RECORD_END)
+    # No limit on lines, whatever the session says: it would cut records in two.
+    segments.write.option("maxRecordsPerFile", 0).text(path, compression="gzip", lineSep=RECORD_END)
 
 
 @dataclass
