@@ -17,18 +17,28 @@ from cardwatch.llm.columns import read_table
 from cardwatch.llm.storage import stored
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and the others in one ``__kept``, safe from columns that an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(True).alias("__row"), *others).alias("__kept"))
+
+
+def _restored(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return found.select(*[F.col(c) if c in used else F.col("__kept").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects."""
-    judged = quality_rules.apply_policy(quality_rules.quality_ledger(docs))
-    return judged.where("kept").select(*docs.columns)
+    """Drop the documents that the current quality policy rejects; null and empty texts are among them."""
+    judged = quality_rules.apply_policy(quality_rules.quality_ledger(_set_aside(docs, "text")))
+    return _restored(judged.where("kept"), docs, "text")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of whole lines that occurred before; a text that was nothing else goes."""
-    cleaned = line_dedup.remove_repeated_lines(docs).where(r"n_removed_lines = 0 or text rlike '\\S'")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    cleaned = line_dedup.remove_repeated_lines(_set_aside(docs, "doc_id", "text"))
+    left = _restored(cleaned.where(r"n_removed_lines = 0 or text rlike '\\S'"), docs, "doc_id", "text")
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +48,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold too much benchmark text."""
-    marked = decontamination.mark_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return marked.where("not contaminated").select(*docs.columns)
+    marked = decontamination.mark_contamination(_set_aside(docs, "text"), read_table(spark, data_dir, "benchmark"))
+    return _restored(marked.where("not contaminated"), docs, "text")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +67,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the folder's ``documents``, each written to the shared folder."""
+    """All stages over the folder's ``documents``, each written to the shared folder.
+
+    Further columns of ``documents`` come through unchanged, but for those that
+    the encoding adds.  An empty table gives an empty one.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
