@@ -129,9 +129,13 @@ def test_components_of_chains_and_stars(spark):
 
 
 def test_contamination_equals_a_window_scan(spark, odd_docs):
+    base, long = prose(1, 120).split(" "), prose(2, 30000).split(" ")
     items = [("a", prose(1, 120)[40:200]), ("b", "One"), ("c", None), ("d", "..."), (None, prose(2, 40))]
+    # Windows of 12 and 13 common words, a short item that reads like a piece, and a piece that many items share.
+    items += [(f"e{n}", " ".join(["q", *base[50 : 50 + n], "r"])) for n in (12, 13)] + [("f", " ".join(long[500:507]))]
+    items += [(f"g{i}", " ".join([*prose(30 + i, 8 + i % 7).split(" "), *long[500 + i % 3 : 509 + i]])) for i in range(20)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    words = lambda t: decontamination.normalise(t).split(" ")[1:-1]
+    words = decontamination.folded_words
     for limit in (10**6, 150):  # as one automaton and as several
         for row in decontamination.mark_contamination(odd_docs, benchmark, max_chars=limit).collect():
             doc, hit, found = words(row["text"]), set(), set()
