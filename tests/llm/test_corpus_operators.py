@@ -136,17 +136,19 @@ def test_contamination_equals_a_window_scan(spark, odd_docs):
     items += [(f"g{i}", " ".join([*prose(30 + i, 8 + i % 7).split(" "), *long[500 + i % 3 : 509 + i]])) for i in range(20)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     words = decontamination.folded_words
-    for limit in (10**6, 150):  # as one automaton and as several
+    for limit in (10**6, 5000):  # as one automaton and as several
         for row in decontamination.mark_contamination(odd_docs, benchmark, max_chars=limit).collect():
-            doc, hit, found = words(row["text"]), set(), set()
+            doc, hit, found, places = words(row["text"]), set(), set(), {}
+            for n in {min(13, len(words(text))) for _, text in items} - {0}:
+                for at in range(len(doc) - n + 1):
+                    places.setdefault(tuple(doc[at : at + n]), []).append(at)
             for name, text in items:
                 item = words(text)
                 for i in range(max(1, len(item) - 12) if item else 0):
-                    window = item[i : i + 13]
-                    for at in range(len(doc) - len(window) + 1):
-                        if doc[at : at + len(window)] == window:
-                            hit |= set(range(at, at + len(window)))
-                            found.add(name or "")
+                    window = tuple(item[i : i + 13])
+                    for at in places.get(window, []):
+                        hit |= set(range(at, at + len(window)))
+                        found.add(name or "")
             assert (row["n_words"], row["n_hit"], row["items"]) == (len(doc), len(hit), sorted(found))
             for span in row["spans"]:
                 assert words(row["text"][span["start_char"] : span["end_char"]]) == doc[span["first"] : span["end"]]
