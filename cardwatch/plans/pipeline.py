@@ -16,8 +16,9 @@ from cardwatch.config import DEFAULT_CLEANING, DEFAULT_DETECTION, CleaningRules,
 from cardwatch.operators import reports
 from cardwatch.plans.publish import publish_views
 from cardwatch.schema import ALERT_COLUMNS, DAILY_STATS_COLUMNS
+from cardwatch.sources.compaction import read_merged
 from cardwatch.sources.messages import read_messages
-from cardwatch.sources.tables import Layout, publish_table, read_table, run_until_caught_up
+from cardwatch.sources.tables import Layout, publish_table, run_until_caught_up
 from cardwatch.streaming.jobs import clean_stream, detect_stream, ingest_stream, layer_stream
 
 
@@ -50,7 +51,7 @@ def run_streams(
 
 def publish_daily(spark: SparkSession, layout: Layout) -> DataFrame:
     """Replace the daily statistics table from the gold table and return it."""
-    alerts = read_table(spark, layout.gold).select(*ALERT_COLUMNS)
+    alerts = read_merged(spark, layout.gold).select(*ALERT_COLUMNS)
     return publish_table(reports.daily_stats(alerts), layout.daily_stats).select(*DAILY_STATS_COLUMNS).orderBy("event_date")
 
 
@@ -66,4 +67,4 @@ def run_pipeline(
     Other sessions read the views with ``publish.read_views`` on the same layout.
     """
     run_streams(spark, source, layout, cleaning, detection)
-    return publish_views(read_table(spark, layout.gold), layout), publish_daily(spark, layout)
+    return publish_views(read_merged(spark, layout.gold), layout), publish_daily(spark, layout)
