@@ -49,10 +49,10 @@ def test_only_small_files_are_written_anew(spark, scratch):
     for n in (1, 1, 50_000, 0, 1):
         spark.range(n).coalesce(1).write.mode("append").parquet(rows)
     run_until_caught_up(append_stream(spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(rows), path, os.path.join(scratch, "log")))
-    large = max(read_table(spark, path).select("_metadata.file_path", "_metadata.file_size").distinct().collect(), key=lambda r: r["file_size"])
+    large = max(read_table(spark, path).select("_metadata.file_name", "_metadata.file_size").distinct().collect(), key=lambda r: r["file_size"])
     done = merge_small_files(spark, path, least=20_000)
     assert (done.rows, done.files_before, done.files_after) == (50_003, 4, 2)
-    assert large["file_path"] in read_merged(spark, path).inputFiles()
+    assert large["file_name"] in {os.path.basename(f) for f in read_merged(spark, path).inputFiles()}
 
 
 def test_tables_without_rows_have_no_files(spark, scratch):
