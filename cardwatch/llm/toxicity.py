@@ -5,9 +5,11 @@ a trie.  Levenshtein automata of distance one are intersected with it once,
 which gives a single deterministic automaton that accepts every listed word
 and its misspellings.  It reads the distinct words of a batch side by side.
 
-Each match is judged in its context window: a match inside quotation marks or
-beside a reporting verb counts as quotation, not abuse.  A logistic regression
-over the match counts turns them into a score between 0 and 1.
+Each match is judged in its context window: a match inside a pair of quotation
+marks, or beside a word that tells quotation from abuse, counts as quotation.
+Those words are learned too, from matches in texts that are labelled clean, so
+they come in the languages of the labels.  A logistic regression over the match
+counts turns them into a score between 0 and 1.
 
 Null and empty texts have no matches and get the score of a text without any.
 """
@@ -17,8 +19,9 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +33,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.columns import read_table, without
+from cardwatch.llm.storage import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW = 6
-# Verbs that introduce somebody else's words.
-REPORTING = frozenset("said says wrote writes called calls quoted quotes cited cites".split())
-QUOTES = "\"“”„«»"
+# Text between quotation marks that belong together, on one line.
+QUOTED = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»|»[^«»\n]*«')
 TRAINING_TEXTS = 20_000
+BATCH = 500  # texts whose distinct words the automaton reads together
 FUZZY_FROM = 5  # shorter words match exactly: too many other words lie one edit away
 STEM_LENGTHS = range(4, 9)
 FEATURES = ("exact", "misspelled", "quoted")
@@ -131,72 +135,110 @@ class LexiconAutomaton:
             alive, state = alive[go], state[go]
 
 
-def is_quoted(text: str, start: int, end: int, before: Sequence[str], after: Sequence[str]) -> bool:
-    """Whether a match stands between quotation marks or beside a reporting verb."""
-    marked = any(q in text[max(0, start - 60) : start] for q in QUOTES) and any(q in text[end : end + 60] for q in QUOTES)
-    return marked or bool(REPORTING.intersection(before)) or bool(REPORTING.intersection(after))
+@dataclass(frozen=True)
+class Match:
+    """A listed word in a text: its edits, whether quotation marks enclose it, and the words around it."""
+
+    edits: int
+    in_quotes: bool
+    around: frozenset[str]
 
 
-def _features(automaton: LexiconAutomaton, texts: Sequence[str | None]) -> Iterator[tuple[int, int, int]]:
-    """Counts of exact, misspelled and quoted matches of each text."""
+def find_matches(automaton: LexiconAutomaton, texts: Sequence[str | None]) -> Iterator[list[Match]]:
+    """The matches of each text."""
     number: defaultdict[str, int] = defaultdict(itertools.count().__next__)
     found = [[number[w] for w in WORD.findall((text or "").lower())] for text in texts]
     edits = automaton.match(list(number))
     for text, words in zip(texts, found, strict=True):
-        counts = [0, 0, 0]
+        matches = []
         if words and (edits[words] < 2).any():
             low = text.lower()
             places = list(WORD.finditer(low))
-            near = lambda a, b: [m.group() for m in places[max(0, a) : b]]
+            quoted = [m.span() for m in QUOTED.finditer(low)]
             for i in np.flatnonzero(edits[words] < 2).tolist():
-                quoted = is_quoted(low, *places[i].span(), near(i - WINDOW, i), near(i + 1, i + 1 + WINDOW))
-                counts[2 if quoted else edits[words[i]]] += 1
-        yield tuple(counts)
+                last = bisect(quoted, places[i].span()) - 1  # the last quotation that begins before the match
+                around = places[max(0, i - WINDOW) : i] + places[i + 1 : i + 1 + WINDOW]
+                matches.append(Match(
+                    int(edits[words[i]]), last >= 0 and places[i].end() <= quoted[last][1],
+                    frozenset(m.group() for m in around),
+                ))
+        yield matches
 
 
-def match_counts(text: str, terms: Sequence[Term]) -> Column:
-    """Struct of the match counts named in ``FEATURES``."""
+def match_counts(text: str, terms: Sequence[Term], quoting: frozenset[str] = frozenset()) -> Column:
+    """Struct of the match counts named in ``FEATURES``; ``quoting`` words beside a match mark a quotation."""
     built: list[LexiconAutomaton] = []
 
     @F.pandas_udf(", ".join(f"{name} int" for name in FEATURES))
     def count(texts: pd.Series) -> pd.DataFrame:
         if not built:
             built.append(LexiconAutomaton(terms))
-        rows: list[tuple[int, int, int]] = []
-        for at in range(0, len(texts), 500):
-            rows.extend(_features(built[0], texts.iloc[at : at + 500].tolist()))
+        rows = np.zeros((len(texts), len(FEATURES)), np.int32)
+        for at in range(0, len(texts), BATCH):
+            for row, matches in enumerate(find_matches(built[0], texts.iloc[at : at + BATCH].tolist()), at):
+                for m in matches:
+                    rows[row, 2 if m.in_quotes or m.around & quoting else m.edits] += 1
         return pd.DataFrame(rows, columns=list(FEATURES))
 
     return count(F.col(text))
 
 
-def learn_terms(labelled: DataFrame, text: str, label: str) -> list[Term]:
-    """Words and stems that almost only toxic texts hold, beyond what chance explains."""
+def texts_with(labelled: DataFrame, text: str, label: str, terms_of: Callable[[list[str]], Iterator[set[str]]]) -> DataFrame:
+    """(term, toxic, clean): how many texts of either label hold each term that ``terms_of`` finds in them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
         for batch in batches:
-            for value, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                words = set(WORD.findall((value.as_py() or "").lower()))
-                stems = {w[:n] for w in words for n in STEM_LENGTHS if len(w) > n}
-                seen[toxic].update(stems | {f"{w}." for w in words if len(w) > 2})
-        terms = list(seen[1])
-        columns = [pa.array(terms, pa.string()), pa.array([seen[1][t] for t in terms], pa.int64()),
-                   pa.array([0] * len(terms), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
-        terms = list(seen[0])
-        columns = [pa.array(terms, pa.string()), pa.array([0] * len(terms), pa.int64()),
-                   pa.array([seen[0][t] for t in terms], pa.int64())]
+            for at in range(0, batch.num_rows, BATCH):
+                part = batch.slice(at, BATCH)
+                texts = [value or "" for value in part.column(0).to_pylist()]
+                for found, toxic in zip(terms_of(texts), part.column(1).to_pylist(), strict=True):
+                    seen[toxic].update(found)
+        terms = list(seen[0] | seen[1])
+        columns = [pa.array(terms, pa.string()), *[pa.array([seen[of][t] for t in terms], pa.int64()) for of in (1, 0)]]
         yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
 
+    counts = labelled.select(text, label).mapInArrow(count, "term string, toxic long, clean long")
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def telling(counts: DataFrame, of: str, other: str, share: float) -> dict[str, int]:
+    """Terms that almost only texts ``of`` one label hold, with their number of texts.
+
+    ``share`` is that label's share of all texts: so many in a row are no chance.
+    """
+    least = math.ceil(math.log(1e6) / -math.log(share))
+    rows = counts.where((F.col(of) >= least) & (F.col(of) >= 20 * F.col(other))).collect()
+    return {r["term"]: r[of] for r in rows}
+
+
+def learn_terms(labelled: DataFrame, text: str, label: str) -> list[Term]:
+    """Words and stems that almost only toxic texts hold, beyond what chance explains."""
+
+    def words_and_stems(texts: list[str]) -> Iterator[set[str]]:
+        for value in texts:
+            words = set(WORD.findall(value.lower()))
+            yield {w[:n] for w in words for n in STEM_LENGTHS if len(w) > n} | {f"{w}." for w in words if len(w) > 2}
+
     n, toxic = labelled.agg(F.count(F.lit(1)), F.sum(label)).first()
     if not toxic or toxic == n:
         return []
-    least = math.ceil(math.log(1e6) / math.log(n / toxic))  # so many toxic texts in a row are no chance
-    counts = labelled.select(text, label).mapInArrow(count, "term string, toxic long, clean long")
-    telling = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    rows = telling.where((F.col("toxic") >= least) & (F.col("toxic") >= 20 * F.col("clean"))).collect()
-    return _most_specific({r["term"]: r["toxic"] for r in rows})
+    return _most_specific(telling(texts_with(labelled, text, label, words_and_stems), "toxic", "clean", toxic / n))
+
+
+def learn_quoting_words(labelled: DataFrame, text: str, label: str, terms: Sequence[Term]) -> frozenset[str]:
+    """Words that stand beside listed words almost only in clean texts, such as verbs of reporting."""
+
+    def around_matches(texts: list[str]) -> Iterator[set[str]]:
+        for matches in find_matches(LexiconAutomaton(terms), texts):
+            yield {"", *itertools.chain.from_iterable(m.around for m in matches)} if matches else set()
+
+    counts = stored(texts_with(labelled, text, label, around_matches), "words_around_matches")
+    matched = counts.where("term = ''").first()  # every text with a match counts here
+    if not matched or not matched["toxic"] or not matched["clean"]:
+        return frozenset()
+    share = matched["clean"] / (matched["clean"] + matched["toxic"])
+    return frozenset(telling(counts.where("term <> ''"), "clean", "toxic", share))
 
 
 def _most_specific(support: dict[str, int]) -> list[Term]:
@@ -220,12 +262,13 @@ def score_toxicity(
     """
     labelled = labelled.where(F.col(label).isNotNull()).select(text, F.col(label).cast("int").alias(label))
     terms = learn_terms(labelled, text, label)
+    quoting = learn_quoting_words(labelled, text, label, terms) if terms else frozenset()
     docs = without(docs, *FEATURES, "score", "predicted")
     names = docs.columns
-    counted = docs.withColumn("__m", match_counts(text, terms)).select(*[F.col(f"`{c}`") for c in names], "__m.*")
+    counted = docs.withColumn("__m", match_counts(text, terms, quoting)).select(*[F.col(f"`{c}`") for c in names], "__m.*")
     signals = [F.log1p(F.col(f)) for f in FEATURES]
     if terms:
-        training = labelled.withColumn("__m", match_counts(text, terms)).select(label, "__m.*")
+        training = labelled.withColumn("__m", match_counts(text, terms, quoting)).select(label, "__m.*")
         vectors = training.select(F.col(label).alias("label"), array_to_vector(F.array(*signals)).alias("features"))
         model = LogisticRegression(regParam=1e-3, maxIter=50).fit(vectors)
         weights, bias = model.coefficients.toArray().tolist(), float(model.intercept)
@@ -242,10 +285,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def toxic_documents(spark: SparkSession, data_dir: str, training_texts: int = TRAINING_TEXTS) -> DataFrame:
-    """Every document's toxicity score; the held-out fifth never takes part in learning."""
+    """Every document's toxicity score; the held-out fifth never takes part in learning.
+
+    It learns from at most ``training_texts`` labelled texts, chosen by a hash of their ids.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull())
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_texts).select("doc_id", "toxic")
-    labelled = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    labelled = stored(docs.join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled_texts")
     scored = score_toxicity(docs, labelled)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", *FEATURES)

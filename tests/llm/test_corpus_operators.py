@@ -273,6 +273,25 @@ def test_toxicity_of_misspelled_and_quoted_words(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs, train.limit(0)).where("predicted = 0").count() == odd_docs.count()
 
 
+def test_quotation_marks_enclose_only_what_lies_between_a_pair():
+    automaton = toxicity.LexiconAutomaton([toxicity.Term("idiot")])
+    texts = {
+        '"good" you idiot "bye"': [False], 'he wrote "you idiot" and "idiots"': [True, True], "„Idiot“ idiot «ein idiot»": [True, False, True],
+        'a 5" idiot\nand 6" more': [False], "“idiot": [False], "»idiot«, “idiot”": [True, True], "": [],
+    }
+    found = toxicity.find_matches(automaton, list(texts))
+    assert [[m.in_quotes for m in matches] for matches in found] == list(texts.values())
+
+
+def test_words_that_introduce_a_quotation_are_learned_in_any_language(spark):
+    labelled = [(f"{prose(i, 9)} du idiot {prose(i + 1, 9)}", 1) for i in range(400)] + [(prose(i, 20), 0) for i in range(800)]
+    labelled += [(f"{prose(i, 9)} {verb} idiot {prose(i + 1, 9)}", 0) for i in range(10) for verb in ("sagte", "disait")]
+    train = spark.createDataFrame(labelled, "text string, toxic int")
+    assert toxicity.learn_quoting_words(train, "text", "toxic", [toxicity.Term("idiot")]) == {"sagte", "disait"}
+    docs = spark.createDataFrame([(0, "du idiot"), (1, "er sagte idiot"), (2, "il disait idiot")], "doc_id long, text string")
+    assert [r["predicted"] for r in toxicity.score_toxicity(docs, train).orderBy("doc_id").collect()] == [1, 0, 0]
+
+
 def test_lm_score_prefers_texts_like_the_target(spark, odd_docs):
     docs = [(i, prose(i, 50), True) for i in range(20)] + [(i, "zq xj " * 50, False) for i in range(20, 60)]
     scored = lm_score.score_against_target(spark.createDataFrame(docs, "doc_id long, text string, good boolean"), "good")
@@ -282,6 +301,17 @@ def test_lm_score_prefers_texts_like_the_target(spark, odd_docs):
     assert len(rows) == odd_docs.count() and all(r["score"] == (0 if r["text"] else None) for r in rows)
 
 
+def test_a_target_text_does_not_vouch_for_itself(spark):
+    texts = [(i, prose(i, 60), True) for i in range(30)] + [(i, "zq xj " * 50, False) for i in range(30, 60)]
+    odd_one = "".join(random.Random(8).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=3000))  # labelled wrongly
+    docs = spark.createDataFrame([*texts, (98, odd_one, True)], "doc_id long, text string, good boolean")
+    scores = {r["doc_id"]: r["score"] for r in lm_score.score_against_target(docs, "good").collect()}
+    trained = {r["doc_id"]: r["score"] for r in lm_score.score_texts(docs, lm_score.train(docs, "good")).collect()}
+    assert trained[98] < -0.1 < scores[98] and all(scores[i] < 0 for i in range(30))
+    alone = lm_score.score_against_target(docs.where("doc_id in (1, 40, 41)"), "good").collect()
+    assert {r["doc_id"]: r["score"] == 0 for r in alone} == {1: True, 40: False, 41: False}
+
+
 def test_lm_score_equals_exact_counts_of_very_many_grams(spark):
     rnd = random.Random(3)  # made-up text of random characters from many scripts
     texts = ["".join(chr(rnd.randrange(0x100, 0xD000)) for _ in range(9000)) for _ in range(30)] + ["", None]
@@ -293,15 +323,27 @@ def test_lm_score_equals_exact_counts_of_very_many_grams(spark):
             for g in found:
                 for c, key in zip(model, (g, g[:3], g[2:], g[2:3], g[3:]), strict=True):
                     c[key] += 1
-    totals = [sum(m[4].values()) for m in counts]
-
-    def loss(g, m):
-        four, three, two, before, one = (c[k] * totals[0] / totals[m] for c, k in zip(counts[m], (g, g[:3], g[2:], g[2:3], g[3:]), strict=True))
-        pair = (two + 4 * (one + 1) / (totals[0] + 256)) / (before + 4)
-        return -np.log((four + 4 * pair) / (three + 4))
-
-    for row in lm_score.score_against_target(docs, "good").collect():
-        found = grams.get(row["doc_id"])
-        expected = [np.mean([loss(g, m) for g in found]) for m in range(2)] if found else [None, None]
-        assert [row["target_loss"], row["background_loss"]] == (pytest.approx(expected) if found else expected)
+    keys = lambda g: (g, g[:3], g[2:], g[2:3], g[3:])
+
+    def losses(found, left_out):
+        """Mean losses under both models, without the counts of ``left_out``, one list of grams a model."""
+        own = [[Counter(keys(g)[level] for g in out) for level in range(5)] for out in left_out]
+        totals = [sum(m[4].values()) - len(out) for m, out in zip(counts, left_out, strict=True)]
+        for m in range(2):
+            total = 0
+            for g in found:
+                four, three, two, before, one = (
+                    (c[k] - o[k]) * totals[0] / totals[m] for c, o, k in zip(counts[m], own[m], keys(g), strict=True)
+                )
+                pair = (two + 4 * (one + 1) / (totals[0] + 256)) / (before + 4)
+                total -= np.log((four + 4 * pair) / (three + 4))
+            yield total / len(found)
+
+    as_new = lm_score.score_texts(docs, lm_score.train(docs, "good"))
+    for scored, own_left_out in ((as_new, False), (lm_score.score_against_target(docs, "good"), True)):
+        for row in scored.collect():
+            found = grams.get(row["doc_id"])
+            left_out = [found if own_left_out and row["good"] else [], found if own_left_out else []]
+            expected = pytest.approx(list(losses(found, left_out))) if found else [None, None]
+            assert [row["target_loss"], row["background_loss"]] == expected
     assert lm_score.score_against_target(docs.where("doc_id >= 30"), "good").where("score is null").count() == 2
