@@ -6,13 +6,15 @@ counts are a stored table with one row for every four-byte gram that occurs,
 which grows with the corpus; contexts, pairs and single bytes are sums over it.
 Background counts are scaled to the target's size, so that both models smooth
 alike.  A document's score is its mean loss per byte under the target model
-minus that under the background model: lower is closer to the target.
+minus that under the background model: lower is closer to the target.  A text
+that was counted is judged without its own counts, or every target text would
+look like the target.
 
 To score, texts are put in blocks of some megabytes, and each block is joined
-to the losses of its own grams, so no task holds the whole table.
+to the counts of its own grams, so no task holds the whole table.
 
-Null and empty texts have no tokens and no score.  Without any target text
-both models are equal and every score is 0.
+Null and empty texts have no tokens and no score.  Without any other target
+text both models are equal and the score is 0.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -31,6 +33,8 @@ from cardwatch.llm.storage import stored
 
 PIECE_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 23
+MODELS = ("target", "background")
+COUNTS = ("target", "background", "context_target", "context_background")
 STRENGTH = 4.0  # how many observations the shorter context counts for
 BROADCAST_ROWS = 1_000_000  # labelled ids sent to every executor, 8 MB
 
@@ -82,38 +86,65 @@ def train(docs: DataFrame, is_target: str, text: str = "text") -> DataFrame:
     return stored(count_grams(docs, text, is_target), "gram_counts")
 
 
-def gram_losses(wanted: DataFrame, counts: DataFrame) -> DataFrame:
-    """``wanted`` (distinct ``gram``) with its loss under both models, backing off from four bytes to two to one."""
-    models = ("target", "background")
-    total = counts.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in models]).first()
-    if total["target"]:
-        scaled = {"target": F.col("target"), "background": F.col("background") * (total["target"] / total["background"])}
-    else:
-        scaled = {m: F.col("background") for m in models}
-    size = float(total["target"] or total["background"])
-    table = counts.select("gram", *[scaled[m].cast("double").alias(m) for m in models])
-
-    def joined(rows: DataFrame, source: DataFrame, name: str, key: Column) -> DataFrame:
-        """``rows`` with the summed counts of all grams that agree with theirs in ``key``."""
-        sums = source.groupBy(key.alias(name)).agg(*[F.sum(m).alias(f"{name}_{m}") for m in models])
-        return rows.withColumn(name, key).join(sums, name, "left").drop(name)
-
-    gram = F.col("gram")
-    pairs = table.groupBy(gram.bitwiseAND(0xFFFF).alias("gram")).agg(*[F.sum(m).alias(m) for m in models])
-    rows = wanted.join(table.select("gram", *[F.col(m).alias(f"four_{m}") for m in models]), "gram", "left")
-    rows = joined(rows, table, "three", F.shiftright(gram, 8))
-    # Pairs and bytes have few values, so their losses are joined once per pair.
-    short = wanted.select(gram.bitwiseAND(0xFFFF).alias("gram")).distinct()
-    short = joined(short, pairs, "two", gram.bitwiseAND(0xFFFF))
-    short = joined(short, pairs, "before", F.shiftright(gram, 8).bitwiseAND(0xFF))
-    short = joined(short, pairs, "one", gram.bitwiseAND(0xFF))
-    n = lambda name, m: F.coalesce(F.col(f"{name}_{m}"), F.lit(0.0))
-    single = lambda m: (n("one", m) + 1) / (size + 256)
-    pair = lambda m: (n("two", m) + STRENGTH * single(m)) / (n("before", m) + STRENGTH)
-    short = short.select(gram.alias("pair"), *[pair(m).alias(f"pair_{m}") for m in models])
-    rows = rows.withColumn("pair", gram.bitwiseAND(0xFFFF)).join(F.broadcast(short), "pair")
-    loss = lambda m: -F.log((n("four", m) + STRENGTH * F.col(f"pair_{m}")) / (n("three", m) + STRENGTH))
-    return rows.select("gram", *[loss(m).alias(f"{m}_loss") for m in models])
+def with_contexts(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """``wanted`` (distinct ``gram``) with the counts of each gram and of its first three bytes."""
+    context = F.shiftright("gram", 8)
+    sums = counts.groupBy(context.alias("context")).agg(*[F.sum(m).alias(f"context_{m}") for m in MODELS])
+    known = wanted.join(counts, "gram", "left").withColumn("context", context).join(sums, "context", "left")
+    return known.select("gram", *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS])
+
+
+def pair_counts(counts: DataFrame) -> np.ndarray:
+    """Counts of two neighbouring bytes in both models: 2 x 256 x 256 numbers, however large the corpus."""
+    pair = F.col("gram").bitwiseAND(0xFFFF).alias("pair")
+    rows = counts.groupBy(pair).agg(*[F.sum(m).alias(m) for m in MODELS]).toPandas()
+    pairs = np.zeros((2, 1 << 16), np.int64)
+    pairs[:, rows["pair"].to_numpy(np.int64)] = rows[list(MODELS)].to_numpy(np.int64).T
+    return pairs.reshape(2, 256, 256)
+
+
+def own_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of a text, and how often each occurs."""
+    found = [np.unique(piece, return_counts=True) for piece in grams(text)]
+    if len(found) == 1:
+        return found[0]
+    gram, at = np.unique(np.concatenate([np.empty(0, np.uint32), *[g for g, _ in found]]), return_inverse=True)
+    return gram, np.bincount(at, np.concatenate([np.empty(0), *[n for _, n in found]]), len(gram)).astype(np.int64)
+
+
+class ByteModels:
+    """The loss of texts under both models, backing off from four bytes to two to one."""
+
+    def __init__(self, pairs: np.ndarray):
+        self.pairs, self.starts, self.ends, self.sizes = pairs, pairs.sum(2), pairs.sum(1), pairs.sum((1, 2))
+
+    def losses(self, gram: np.ndarray, n: np.ndarray, seen: np.ndarray, counted: tuple[bool, bool]) -> list[float]:
+        """Mean loss of a text of ``n`` times each ``gram`` under the target and the background model.
+
+        ``seen`` holds the columns ``COUNTS`` of its grams; ``counted`` says
+        which models have counted the text itself, which is then left out.
+        """
+
+        def own(key: np.ndarray) -> np.ndarray:
+            _, at = np.unique(key, return_inverse=True)
+            return np.bincount(at, n)[at]
+
+        start, end = gram >> 8 & 0xFF, gram & 0xFF
+        mine = [n, own(gram >> 8), own(gram & 0xFFFF), own(start), own(end), n.sum()]
+        levels = []
+        for m in range(2):
+            all_ = [seen[m], seen[2 + m], self.pairs[m, start, end], self.starts[m, start], self.ends[m, end], self.sizes[m]]
+            levels.append([a - o if counted[m] else a for a, o in zip(all_, mine, strict=True)])
+        target, background = levels
+        size = target[-1] or background[-1]
+        models = [target if target[-1] else background, background]
+        found = []
+        for four, three, two, before, one, total in models:
+            scale = size / total if total else 0.0
+            single = (scale * one + 1) / (size + 256)
+            pair = (scale * two + STRENGTH * single) / (scale * before + STRENGTH)
+            found.append(float(-n @ np.log((scale * four + STRENGTH * pair) / (scale * three + STRENGTH)) / n.sum()))
+        return found
 
 
 def in_blocks(docs: DataFrame, text: str) -> DataFrame:
@@ -134,8 +165,12 @@ def in_blocks(docs: DataFrame, text: str) -> DataFrame:
     return docs.mapInArrow(number, StructType([*docs.schema]).add("__block", LongType()))
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with n_tokens, target_loss, background_loss and their difference ``score``."""
+def score_texts(docs: DataFrame, counts: DataFrame, text: str = "text", is_target: str | None = None) -> DataFrame:
+    """``docs`` with n_tokens, target_loss, background_loss and their difference ``score``.
+
+    Name ``is_target`` where ``docs`` are the texts that were counted with it,
+    so that each is judged by the others; leave it out for new texts.
+    """
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row(block: int, found: list[np.ndarray]) -> pa.RecordBatch:
@@ -156,17 +191,17 @@ def score_texts(docs: DataFrame, counts: DataFrame, text: str = "text") -> DataF
             yield row(now, found)
 
     def losses(texts: pa.Table, table: pa.Table) -> pa.Table:
+        models = ByteModels(pairs.value)
         order = np.argsort(table["gram"].to_numpy())
         known = table["gram"].to_numpy()[order]
-        models = [table[m].to_numpy()[order] for m in added[1:]]
+        seen = np.array([table[c].to_numpy()[order] for c in COUNTS])
+        targets = texts[is_target].to_pylist() if is_target else [None] * len(texts)
         rows = []
-        for value in texts[text]:
-            n, total = 0, np.zeros(2)
-            for piece in grams(value.as_py()):
-                at = np.searchsorted(known, piece.astype(np.int64))
-                n += len(piece)
-                total += [m[at].sum() for m in models]
-            rows.append((n, *(total / n if n else (None, None))))
+        for value, target in zip(texts[text], targets, strict=True):
+            gram, n = own_grams(value.as_py())
+            at = np.searchsorted(known, gram.astype(np.int64))
+            counted = (bool(target), is_target is not None)
+            rows.append((int(n.sum()), *(models.losses(gram, n, seen[:, at], counted) if len(n) else (None, None))))
         kept = texts.drop_columns(["__block"])
         columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
         return pa.Table.from_arrays([*kept.columns, *columns], [*kept.column_names, *added])
@@ -177,21 +212,23 @@ def score_texts(docs: DataFrame, counts: DataFrame, text: str = "text") -> DataF
     blocks = stored(in_blocks(rest, text), "text_blocks")
     wanted = blocks.select("__block", text).mapInArrow(needed, "__block long, gram long").distinct()
     wanted = stored(wanted, "block_grams")
-    own = wanted.join(gram_losses(wanted.select("gram").distinct(), counts), "gram")
+    own = wanted.join(with_contexts(wanted.select("gram").distinct(), counts), "gram")
+    pairs = docs.sparkSession.sparkContext.broadcast(pair_counts(counts))
     schema = StructType([*rest.schema, *StructType.fromDDL("n_tokens long, target_loss double, background_loss double")])
     scored = blocks.groupBy("__block").cogroup(own.groupBy("__block")).applyInArrow(losses, schema)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def score_against_target(docs: DataFrame, is_target: str, text: str = "text") -> DataFrame:
-    """``docs`` scored by models of its own texts, see ``train`` and ``score_texts``."""
-    return score_texts(docs, train(docs, is_target, text), text)
+    """``docs`` scored by models of its other texts, see ``train`` and ``score_texts``."""
+    return score_texts(docs, train(docs, is_target, text), text, is_target)
 
 
 def documents_by_likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's loss difference, with documents labelled as good quality for a target."""
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    good = good.select("doc_id", F.lit(True).alias("is_target"))
     if good.count() <= BROADCAST_ROWS:
         good = F.broadcast(good)  # else the join has to shuffle all texts
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_texts(docs, train(docs.join(good, "doc_id", "left"), "is_target")).drop("text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return score_against_target(docs, "is_target").drop("text", "is_target")
