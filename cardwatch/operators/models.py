@@ -99,7 +99,7 @@ def window_features(silver: DataFrame, window: str = DEFAULT_DETECTION.window) -
         F.stddev_samp("amount").alias("std_amount"),
         F.max("amount").alias("max_amount"),
         F.count(F.lit(1)).alias("tx_count"),
-        F.max_by(F.struct("channel", "country"), "amount").alias("_top"),
+        F.max(F.struct("amount", "channel", "country")).alias("_top"),
         F.max(F.coalesce(F.col("is_injected_anomaly"), F.lit(False))).alias("labelled"),
     )
     return agg.select(

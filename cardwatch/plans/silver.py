@@ -69,7 +69,9 @@ def approx_distinct_ids_per_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transaction volume per UTC day of event time."""
-    return evaluation.daily_transaction_volume(clean.silver(_bronze(spark, data_dir)))
+    return evaluation.daily_transaction_volume(
+        clean.silver_columns(_bronze(spark, data_dir), ["event_time", "amount", "user_id"])
+    )
 
 
 # Reference SQL (DuckDB) stating what each job returns; tests compare them.
