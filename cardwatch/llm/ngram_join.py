@@ -314,7 +314,7 @@ def _outsider_groups(homes: DataFrame) -> DataFrame:
     dealt = homes.join(sizes.where("outsiders > 0"), "grp").withColumn("own", own.cast("int"))
     first = F.when(F.col("inside"), F.col("members")).otherwise(0)
     return dealt.withColumn("other", F.explode(F.sequence(first, parts - 1))).select(
-        "grp", (F.least("own", "other") * 65536 + F.greatest("own", "other")).alias("part"), "node"
+        "grp", (F.least("own", "other").cast("long") * (1 << 31) + F.greatest("own", "other")).alias("part"), "node"
     )
 
 
