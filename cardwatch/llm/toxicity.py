@@ -229,8 +229,12 @@ def learn_terms(labelled: DataFrame, text: str, label: str) -> list[Term]:
 def learn_quoting_words(labelled: DataFrame, text: str, label: str, terms: Sequence[Term]) -> frozenset[str]:
     """Words that stand beside listed words almost only in clean texts, such as verbs of reporting."""
 
+    built: list[LexiconAutomaton] = []
+
     def around_matches(texts: list[str]) -> Iterator[set[str]]:
-        for matches in find_matches(LexiconAutomaton(terms), texts):
+        if not built:
+            built.append(LexiconAutomaton(terms))
+        for matches in find_matches(built[0], texts):
             yield {"", *itertools.chain.from_iterable(m.around for m in matches)} if matches else set()
 
     counts = stored(texts_with(labelled, text, label, around_matches), "words_around_matches")
