@@ -48,6 +48,14 @@ def test_a_tap_says_whether_it_read_everything(spark, sf0001):
     assert not [q for q in spark.streams.active if q.name and q.name.startswith("tap_")]
 
 
+def test_a_tap_keeps_its_rows_in_the_cluster_and_not_in_the_driver(spark, sf0001):
+    bodies = decode_messages(load_stream(spark, sf0001, MESSAGES))
+    for _ in range(2):
+        tap = tap_stream(bodies, "tap_cached", seconds=None, rows=None)
+        assert tap.complete and spark.catalog.isCached("tap_cached")
+        assert same_rows(tap.preview, decode_messages(load(spark, sf0001, MESSAGES)))
+
+
 def test_text_behind_a_json_object_makes_a_body_malformed(spark):
     # Bodies made up for this test; the first four are whole objects.
     bodies = ['{"userId":"u"}', ' {"userId":"u"} \n', '{"userId":"u","amount":NaN}', '{"userId":"u","amount":"12"}']
