@@ -12,8 +12,10 @@ deleted line changes only the pieces beside it.
   passage goes from its first line to its last.
 
 Shorter single lines stay unless they lie in such a piece: many repeat by
-chance.  Shorter passages go as far as whole chunks fall in them.  Pieces are
-equal when their 128-bit digests are.
+chance.  Shorter passages go as far as whole chunks fall in them.
+
+Hashes only tell which pieces may repeat.  Those are then compared byte by byte,
+and a piece goes only if the very same bytes stand further up.
 
 Null texts stay null and empty ones empty.  A text whose lines all go becomes
 empty.
@@ -21,7 +23,7 @@ empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from zlib import crc32
 
@@ -32,11 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from cardwatch.llm.columns import let, read_table, without
-from cardwatch.llm.repeats import ROW_KEY, attach_places, later_copies, with_row_key
+from cardwatch.llm.phrases import KeyFilter
+from cardwatch.llm.repeats import ROW_KEY, attach_places, with_row_key
+from cardwatch.llm.storage import stored
 
 MEAN_LINES = 3
 MIN_WORDS = 20
 BYTES_PER_WORD = 10  # in scripts that put no spaces between words
+CHUNK_BYTES = 1 << 25
 
 
 def pieces(lines: list[bytes], mean_lines: int = MEAN_LINES, min_words: int = MIN_WORDS) -> set[tuple[int, int]]:
@@ -54,28 +59,69 @@ def pieces(lines: list[bytes], mean_lines: int = MEAN_LINES, min_words: int = MI
     return found
 
 
-def hashed_pieces(docs: DataFrame, text: str, mean_lines: int, min_words: int) -> DataFrame:
-    """One row per piece of each text: the other columns of ``docs``, ``first``, ``length`` and ``hash``."""
+def _scan(
+    docs: DataFrame, text: str, emit: Callable[[pa.RecordBatch, list[tuple], np.ndarray], pa.RecordBatch], schema: StructType | str,
+    mean_lines: int, min_words: int,
+) -> DataFrame:
+    """What ``emit`` makes of the pieces of all texts, some megabytes at a time.
+
+    It gets the other columns of ``docs``, the pieces as (row, first line, number of lines, bytes), and their hashes.
+    """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts, lengths, hashes = [], [], [], []
+            others, found, hashes, size = batch.drop_columns([text]), [], [], 0
             for row, value in enumerate(batch.column(text)):
                 data = (value.as_py() or "").encode()
                 lines = data.split(b"\n")
                 starts = np.cumsum([0, *(len(line) + 1 for line in lines)]).tolist()
                 for a, b in pieces(lines, mean_lines, min_words):
-                    rows.append(row)
-                    firsts.append(a)
-                    lengths.append(b - a)
-                    hashes.append(blake2b(data[starts[a] : starts[b] - 1], digest_size=16).digest())
-            kept = batch.drop_columns([text]).take(pa.array(rows, pa.int64()))
-            added = [pa.array(firsts, pa.int32()), pa.array(lengths, pa.int32()), pa.array(hashes, pa.binary())]
-            yield pa.RecordBatch.from_arrays([*kept.columns, *added], [*kept.schema.names, "first", "length", "hash"])
+                    piece = data[starts[a] : starts[b] - 1]
+                    found.append((row, a, b - a, piece))
+                    hashes.append(blake2b(piece, digest_size=8).digest())
+                    size += len(piece)
+                    if size > CHUNK_BYTES:
+                        yield emit(others, found, np.frombuffer(b"".join(hashes), np.uint64))
+                        found, hashes, size = [], [], 0
+            if found:
+                yield emit(others, found, np.frombuffer(b"".join(hashes), np.uint64))
+
+    return docs.mapInArrow(scan, schema)
+
+
+def repeated_pieces(docs: DataFrame, text: str, mean_lines: int, min_words: int) -> DataFrame:
+    """One row per piece that may repeat: the other columns of ``docs``, its ``place`` and the bytes of the ``piece``.
+
+    Every piece that does repeat is among them, and a few others.
+    """
+
+    def count(others: pa.RecordBatch, found: list[tuple], hashes: np.ndarray) -> pa.RecordBatch:
+        keys, n = np.unique(hashes, return_counts=True)
+        return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
+
+    counted = _scan(docs.select(text), text, count, "key long, n long", mean_lines, min_words)
+    repeated = KeyFilter(counted.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
+    known = docs.sparkSession.sparkContext.broadcast(repeated)
+
+    def with_bytes(others: pa.RecordBatch, found: list[tuple], hashes: np.ndarray) -> pa.RecordBatch:
+        left = [found[i] for i in np.flatnonzero(known.value.holds(hashes)).tolist()]
+        rows, firsts, lengths, texts = zip(*left, strict=True) if left else ((), (), (), ())
+        kept = others.take(pa.array(rows, pa.int64()))
+        added = [pa.array(firsts, pa.int32()), pa.array(lengths, pa.int32()), pa.array(texts, pa.binary())]
+        return pa.RecordBatch.from_arrays([*kept.columns, *added], [*kept.schema.names, "first", "length", "piece"])
 
     schema = StructType([f for f in docs.schema if f.name != text])
-    schema = schema.add("first", IntegerType()).add("length", IntegerType()).add("hash", BinaryType())
-    return docs.mapInArrow(cut, schema)
+    schema = schema.add("first", IntegerType()).add("length", IntegerType()).add("piece", BinaryType())
+    found = _scan(docs, text, with_bytes, schema, mean_lines, min_words)
+    return found.select(*docs.drop(text).columns, F.struct("first", "length").alias("place"), "piece")
+
+
+def later_copies(found: DataFrame) -> DataFrame:
+    """Row keys and places of every piece whose bytes also stand at an earlier place."""
+    place = [*ROW_KEY, "place"]
+    firsts = found.groupBy("piece").agg(F.min(F.struct("doc", *place)).alias("first")).select(*[f"first.{c}" for c in place])
+    # What is no first place is a later one, so the join needs no bytes and no key of it is frequent.
+    return found.select(*place).join(firsts, place, "left_anti")
 
 
 def _merged(places: Column) -> Column:
@@ -100,10 +146,8 @@ def remove_repeated_lines(
     """``docs`` with later copies of repeated passages cut out of ``text``, and ``n_removed_lines``."""
     keyed = with_row_key(without(docs, "n_removed_lines"), doc_id, text)
     texts = keyed.select(*ROW_KEY, F.col(doc_id).alias("doc"), F.col(text).alias("__text"))
-    spans = hashed_pieces(texts, "__text", mean_lines, min_words).select(
-        *ROW_KEY, "doc", F.struct("first", "length").alias("place"), "hash"
-    )
-    found = attach_places(keyed, later_copies(spans))
+    found = stored(repeated_pieces(texts, "__text", mean_lines, min_words), "repeated_pieces")
+    found = attach_places(keyed, later_copies(found))
 
     covered = F.flatten(F.transform(_merged(F.col("__places")), lambda r: F.sequence(r["first"], r["end"] - 1)))
     rest = let(

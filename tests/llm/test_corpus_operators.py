@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -209,6 +210,14 @@ def test_line_dedup_equals_a_search_for_all_repeated_passages(spark):
         assert len(set(passages[n // 2]) & set(text.split("\n"))) == (len(passages[n // 2]) if n in (0, 2, 4, 6, 8) else 0)
 
 
+def test_line_dedup_compares_bytes_where_hashes_are_equal(spark, monkeypatch):
+    shared = "\n".join(prose(100 + i, 12) for i in range(6))
+    docs = spark.createDataFrame([(0, shared), (1, f"{prose(1, 30)}\n{shared}"), (2, prose(2, 40))], "doc_id long, text string")
+    same_hash = lambda data, digest_size: SimpleNamespace(digest=lambda: bytes(digest_size))
+    monkeypatch.setattr(line_dedup, "blake2b", same_hash)
+    assert dict(texts_of(line_dedup.remove_repeated_lines(docs))) == {0: shared, 1: prose(1, 30), 2: prose(2, 40)}
+
+
 def test_span_dedup_removes_long_repeated_passages(spark, odd_docs):
     passage = prose(7, 60) + ". " + prose(8, 5) + "."
     docs = spark.createDataFrame([(i, f"{prose(20 + i, 15)}.\n{passage}\n{prose(40 + i, 15)}.") for i in range(3)] + [(9, prose(90, 80))], "doc_id long, text string")
