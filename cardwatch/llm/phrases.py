@@ -1,10 +1,11 @@
 """Phrases whose words occur together far more often than apart, per language.
 
 Counting goes by candidates.  A phrase can only be frequent if all its words and
-all its pairs of neighbours are, so three passes over the texts narrow the
-candidates down: frequent words, frequent pairs of those, and phrases made of
-such pairs.  What a pass has to know of the one before fits into a bitmap of
-fixed size; keys that share a bit can only add candidates, never lose one.
+all its pairs of neighbours are, so four passes over the texts narrow the
+candidates down: frequent words, frequent pairs of those, phrases made of such
+pairs, and the words of those phrases that are frequent.  What a pass has to know
+of the one before fits into a bitmap of fixed size; keys that share a bit can
+only add candidates, never lose one.
 
 The candidates are then packed into double-array tries of bounded size.  Each
 is sent to all tasks, which move every position of their texts through it
@@ -97,19 +98,26 @@ def candidate_phrases(docs: DataFrame, frequent_words: DataFrame, min_count: int
     context = docs.sparkSession.sparkContext
     known_words = context.broadcast(KeyFilter(frequent_words))
 
-    def emit_pairs(language: str, words: Words) -> dict:
-        known = known_words.value.holds(words.keys)
-        keys, many = np.unique(_pair_keys(words)[known[1:] & known[:-1] & words.follows()], return_counts=True)
-        return {"key": _signed(keys), "n": many}
-
     def frequent(found: DataFrame, *by: str) -> DataFrame:
         return found.groupBy(*by).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
 
-    known_pairs = context.broadcast(KeyFilter(frequent(_scan(docs, emit_pairs, "key long, n long"), "key")))
+    def filter_of_frequent(keys_of: Callable[[Words], np.ndarray]) -> KeyFilter:
+        """Half of each key is enough for a filter, and most of these keys are rare."""
 
-    def emit_phrases(language: str, words: Words) -> dict:
+        def emit(language: str, words: Words) -> dict:
+            keys, many = np.unique(keys_of(words).astype(np.uint32), return_counts=True)
+            return {"key": keys.view(np.int32), "n": many}
+
+        return KeyFilter(frequent(_scan(docs, emit, "key int, n long"), "key"))
+
+    def known_neighbours(words: Words) -> np.ndarray:
         known = known_words.value.holds(words.keys)
-        going = known[1:] & known[:-1] & words.follows()
+        return known[1:] & known[:-1] & words.follows()
+
+    known_pairs = context.broadcast(filter_of_frequent(lambda words: _pair_keys(words)[known_neighbours(words)]))
+
+    def phrases_of(words: Words) -> np.ndarray:
+        going = known_neighbours(words)
         going[going] = known_pairs.value.holds(_pair_keys(words)[going])
         found = []
         at = np.flatnonzero(going)
@@ -120,9 +128,16 @@ def candidate_phrases(docs: DataFrame, frequent_words: DataFrame, min_count: int
             found.append(phrases)
             at = at[at + length - 1 < len(going)]
             at = at[going[at + length - 1]]
-        phrases = np.concatenate(found)
-        keys, first, many = np.unique(phrase_keys(phrases), return_index=True, return_counts=True)
-        parts = {name: _signed(column) for name, column in zip(_PARTS, phrases[first].T, strict=True)}
+        return np.concatenate(found)
+
+    known_phrases = context.broadcast(filter_of_frequent(lambda words: phrase_keys(phrases_of(words))))
+
+    def emit_phrases(language: str, words: Words) -> dict:
+        phrases = phrases_of(words)
+        all_keys = phrase_keys(phrases)
+        known = known_phrases.value.holds(all_keys)
+        keys, first, many = np.unique(all_keys[known], return_index=True, return_counts=True)
+        parts = {name: _signed(column) for name, column in zip(_PARTS, phrases[known][first].T, strict=True)}
         return {"key": _signed(keys), **parts, "n": many}
 
     schema = "key long, " + ", ".join(f"{name} long" for name in _PARTS) + ", n long"
