@@ -42,6 +42,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 200_000
 CHUNK_CHARS = 4_000_000
 KNOWN_UNITS = 500_000
+SHORT_WORD = 32
+MERGED_TOGETHER = 1 << 13
 
 _SPACE = r"\t-\r \x85\xA0  -     　"
 # How byte-level BPE vocabularies of this family split a text before merging.
@@ -112,6 +114,67 @@ class Vocabulary:
                 ranks[i] = find((ids[i], ids[i + 1]), _NONE)
         return ids
 
+    @functools.cached_property
+    def merge_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The merges as arrays: sorted pairs, the rank of each, and the merged id by rank."""
+        pairs = np.array([left << 32 | right for left, right in self.merges], np.int64)
+        ranks, merged = np.array(list(self.merges.values()), np.int64).reshape(-1, 2).T
+        by_rank = np.zeros(ranks.max(initial=-1) + 1, np.int64)
+        by_rank[ranks] = merged
+        order = np.argsort(pairs)
+        return pairs[order], ranks[order], by_rank
+
+    def merge_all(self, words: Sequence[bytes]) -> list[list[int]]:
+        """Ids of many words; short ones take their merges together, step by step."""
+        out: list[list[int]] = [[]] * len(words)
+        together = []
+        for i, word in enumerate(words):
+            if self.merges and 1 < len(word) <= SHORT_WORD:
+                together.append(i)
+            else:
+                out[i] = self.merge(word)
+        together.sort(key=lambda i: len(words[i]))
+        for start in range(0, len(together), MERGED_TOGETHER):
+            part = together[start : start + MERGED_TOGETHER]
+            for i, ids in zip(part, self._merge_together([words[i] for i in part]), strict=True):
+                out[i] = ids
+        return out
+
+    def _merge_together(self, words: Sequence[bytes]) -> Iterator[list[int]]:
+        pairs, rank_of, by_rank = self.merge_table
+
+        def ranks_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            key = left << 32 | right
+            place = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+            return np.where(pairs[place] == key, rank_of[place], _NONE[0])
+
+        # One row per word, with -1 behind its last id; a pair with -1 has no rank.
+        width = max(map(len, words)) + 1
+        column = np.arange(width)
+        letters = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in words), np.uint8).reshape(-1, width)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ids = np.where(column < sizes[:, None], np.array(self.of_byte, np.int64)[letters], -1)
+        ranks = np.full(ids.shape, _NONE[0])
+        ranks[:, :-1] = ranks_of(ids[:, :-1], ids[:, 1:])
+        merged, word = np.full(ids.shape, -1), np.arange(len(words))
+        while len(word):
+            best = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(word)), best]
+            going = lowest != _NONE[0]
+            merged[word[~going]] = ids[~going]
+            word, ids, ranks, best, lowest = word[going], ids[going], ranks[going], best[going], lowest[going]
+            row = np.arange(len(word))
+            ids[row, best] = by_rank[lowest]
+            # The right one of the pair goes, and what follows moves up; the last column is always free.
+            source = np.minimum(column + (column > best[:, None]), width - 1)
+            ids, ranks = np.take_along_axis(ids, source, 1), np.take_along_axis(ranks, source, 1)
+            ranks[row, best] = ranks_of(ids[row, best], ids[row, best + 1])
+            row, best = row[best > 0], best[best > 0]
+            ranks[row, best - 1] = ranks_of(ids[row, best - 1], ids[row, best])
+        flat = merged[merged >= 0].tolist()
+        ends = np.cumsum((merged >= 0).sum(axis=1)).tolist()
+        return (flat[a:b] for a, b in itertools.pairwise([0, *ends]))
+
     def _merge_long(self, word: bytes) -> list[int]:
         """The same with a queue of pairs, whose cost grows with the length and not its square."""
         ids: list[int] = [self.of_byte[b] for b in word]
@@ -214,7 +277,7 @@ class Lexicon:
     @classmethod
     def compile(cls, vocabulary: Vocabulary, words: Sequence[str]) -> Lexicon:
         ordered = sorted({w.encode() for w in words})
-        encoded = [vocabulary.merge(w) for w in ordered]
+        encoded = vocabulary.merge_all(ordered)
         starts = np.concatenate(([0], np.cumsum([len(e) for e in encoded]))).astype(np.int64)
         return cls(minimal_automaton(ordered), starts, np.array([i for e in encoded for i in e], np.int32))
 
@@ -261,8 +324,9 @@ class Encoder:
         places = look_up(self.lexicon.automaton, words)
         known = places[places >= 0]
         bounds = zip(starts[known].tolist(), starts[known + 1].tolist(), strict=True)
-        for word, place in zip(words, places.tolist(), strict=True):
-            yield ids[slice(*next(bounds))].tolist() if place >= 0 else self.vocabulary.merge(word)
+        merged = iter(self.vocabulary.merge_all([words[i] for i in np.flatnonzero(places < 0).tolist()]))
+        for place in places.tolist():
+            yield ids[slice(*next(bounds))].tolist() if place >= 0 else next(merged)
 
     def _learn(self) -> None:
         """Resolve the units that were numbered since the last call."""
@@ -275,7 +339,7 @@ class Encoder:
         ids = list(self._ids_of([word.encode() for word in place]))
         for name in special.keys() & place.keys():
             ids[place[name]] = [special[name]]
-        joined = [[i for word in words for i in ids[place[word]]] for words in split]
+        joined = [ids[place[words[0]]] if len(words) == 1 else [i for word in words for i in ids[place[word]]] for words in split]
         sizes = np.fromiter(map(len, joined), np.int64, len(joined))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
         added = np.fromiter(itertools.chain.from_iterable(joined), np.int32, int(sizes.sum()))

@@ -49,6 +49,14 @@ def test_all_kinds_of_white_space_split_like_the_library():
     assert [ids.tolist() for ids in found] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_merged_together_equal_words_merged_alone():
+    vocabulary = bpe.Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
+    rnd = random.Random(5)
+    words = [bytes(rnd.choices(b" aaabeehinorstt'1\xc3\xa9", k=rnd.randrange(140))) for _ in range(20_000)]
+    assert vocabulary.merge_all(words) == [vocabulary.merge(word) for word in words]
+    assert bpe.Vocabulary([bytes([b]) for b in range(256)], {}).merge_all([b"", b"ab"]) == [[], [97, 98]]
+
+
 def test_the_lexicon_lists_no_more_words_than_asked(spark):
     docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(n)),) for n in range(2, 200)], "text string")
     for most in (1, 20, 1000):
