@@ -1,11 +1,15 @@
 """Phrases whose words occur together far more often than apart, per language.
 
-Counting goes by candidates.  A phrase can only be frequent if all its words and
-all its pairs of neighbours are, so four passes over the texts narrow the
-candidates down: frequent words, frequent pairs of those, phrases made of such
-pairs, and the words of those phrases that are frequent.  What a pass has to know
-of the one before fits into a bitmap of fixed size; keys that share a bit can
-only add candidates, never lose one.
+Counting goes by candidates.  A phrase can only be frequent if all its shorter
+parts are, so one pass over the texts for each length narrows the candidates
+down, from frequent words to phrases of four.  What a pass has to know of those
+before fits into a bitmap of fixed size; keys that share a bit can only add
+candidates, never lose one.
+
+These passes count hashes.  The words behind a frequent one are sent by a single
+part of the texts, the one where it was counted most, so that the rows sent grow
+with the number of phrases and not with the number of their places.  Phrases that
+this part lacks, as when rows moved between passes, are then sent from everywhere.
 
 The candidates are then packed into double-array tries of bounded size.  Each
 is sent to all tasks, which move every position of their texts through it
@@ -27,6 +31,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +40,7 @@ from cardwatch.llm.phrase_trie import MAX_WORDS, TRIE_PHRASES, Words, build_trie
 from cardwatch.llm.storage import stored
 
 FILTER_BITS = 27
+PART_STEP = 0x9E3779B1  # odd, so that a key has another bit in each part of the texts
 MIN_COUNT = 30
 INSIDE_PERCENT = 80
 PHRASES_PER_LANGUAGE = 2000
@@ -60,10 +66,6 @@ def _signed(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.uint64).view(np.int64)
 
 
-def _pair_keys(words: Words) -> np.ndarray:
-    return phrase_keys(np.stack((words.keys[:-1], words.keys[1:]), axis=1)) if len(words.keys) > 1 else words.keys[:0]
-
-
 class KeyFilter:
     """A bitmap of at most 2^27 bits that holds every key given to it, and now and then another."""
 
@@ -76,6 +78,9 @@ class KeyFilter:
         self.lanes = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
         self.lanes[rows["lane"].to_numpy()] = rows["bits"].to_numpy()
 
+    def add(self, other: KeyFilter) -> None:
+        self.lanes |= other.lanes
+
     def holds(self, keys: np.ndarray) -> np.ndarray:
         bits = keys & np.uint64((1 << FILTER_BITS) - 1)
         return (self.lanes[bits >> np.uint64(5)] >> (bits & np.uint64(31)).astype(np.uint32)) & 1 == 1
@@ -93,55 +98,62 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def candidate_phrases(docs: DataFrame, frequent_words: DataFrame, min_count: int) -> DataFrame:
-    """Every phrase that can be frequent: its ``key`` and the hashes of its words, 0 behind the last."""
-    context = docs.sparkSession.sparkContext
-    known_words = context.broadcast(KeyFilter(frequent_words))
+def _phrases(words: Words, known: KeyFilter, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 2 to ``longest``, the phrases whose shorter parts are all known: their words and keys."""
+    shorter = known.holds(words.keys)
+    for length in range(2, longest + 1):
+        at = np.flatnonzero(shorter[:-1] & shorter[1:] & words.follows())
+        phrases = np.zeros((len(at), MAX_WORDS), np.uint64)
+        for i in range(length):
+            phrases[:, i] = words.keys[at + i]
+        keys = phrase_keys(phrases[:, :length])
+        yield phrases, keys
+        shorter = np.zeros(len(words.keys), bool)
+        shorter[at] = known.holds(keys)
 
-    def frequent(found: DataFrame, *by: str) -> DataFrame:
-        return found.groupBy(*by).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
 
-    def filter_of_frequent(keys_of: Callable[[Words], np.ndarray]) -> KeyFilter:
-        """Half of each key is enough for a filter, and most of these keys are rare."""
+def frequent_keys(docs: DataFrame, known: KeyFilter, length: int, min_count: int) -> DataFrame:
+    """The frequent phrases of one length: ``key``, and the ``part`` of the texts where it was counted most."""
+    known_parts = docs.sparkSession.sparkContext.broadcast(known)
 
-        def emit(language: str, words: Words) -> dict:
-            keys, many = np.unique(keys_of(words).astype(np.uint32), return_counts=True)
-            return {"key": keys.view(np.int32), "n": many}
+    def emit(language: str, words: Words) -> dict:
+        *_, (_, keys) = _phrases(words, known_parts.value, length)
+        keys, many = np.unique(keys, return_counts=True)
+        return {"key": _signed(keys), "n": many}
 
-        return KeyFilter(frequent(_scan(docs, emit, "key int, n long"), "key"))
+    found = _scan(docs, emit, "key long, n long").withColumn("part", F.spark_partition_id())
+    counted = found.groupBy("key").agg(F.sum("n").alias("n"), F.max_by("part", "n").alias("part"))
+    return counted.where(F.col("n") >= min_count).select("key", "part")
 
-    def known_neighbours(words: Words) -> np.ndarray:
-        known = known_words.value.holds(words.keys)
-        return known[1:] & known[:-1] & words.follows()
 
-    known_pairs = context.broadcast(filter_of_frequent(lambda words: _pair_keys(words)[known_neighbours(words)]))
+def words_of_phrases(docs: DataFrame, known: KeyFilter, wanted: DataFrame, part_step: int = PART_STEP) -> DataFrame:
+    """``key`` and word hashes of the wanted phrases, each from its own part of the texts, or from all if the step is 0."""
+    in_part = F.col("key").bitwiseXOR(F.col("part").cast("long") * F.lit(part_step).cast("long"))
+    filters = docs.sparkSession.sparkContext.broadcast((known, KeyFilter(wanted.select(in_part.alias("key")))))
 
-    def phrases_of(words: Words) -> np.ndarray:
-        going = known_neighbours(words)
-        going[going] = known_pairs.value.holds(_pair_keys(words)[going])
-        found = []
-        at = np.flatnonzero(going)
-        for length in range(2, MAX_WORDS + 1):
-            phrases = np.zeros((len(at), MAX_WORDS), np.uint64)
-            for i in range(length):
-                phrases[:, i] = words.keys[at + i]
-            found.append(phrases)
-            at = at[at + length - 1 < len(going)]
-            at = at[going[at + length - 1]]
-        return np.concatenate(found)
+    def emit(language: str, words: Words) -> dict:
+        known, sent_here = filters.value
+        phrases, keys = map(np.concatenate, zip(*_phrases(words, known, MAX_WORDS), strict=True))
+        here = sent_here.holds(keys ^ np.uint64(TaskContext.get().partitionId() * part_step))
+        keys, first = np.unique(keys[here], return_index=True)
+        return {"key": _signed(keys)} | {name: _signed(column) for name, column in zip(_PARTS, phrases[here][first].T, strict=True)}
 
-    known_phrases = context.broadcast(filter_of_frequent(lambda words: phrase_keys(phrases_of(words))))
+    found = _scan(docs, emit, "key long, " + ", ".join(f"{name} long" for name in _PARTS))
+    return found.distinct().join(wanted.select("key"), "key", "left_semi")
 
-    def emit_phrases(language: str, words: Words) -> dict:
-        phrases = phrases_of(words)
-        all_keys = phrase_keys(phrases)
-        known = known_phrases.value.holds(all_keys)
-        keys, first, many = np.unique(all_keys[known], return_index=True, return_counts=True)
-        parts = {name: _signed(column) for name, column in zip(_PARTS, phrases[known][first].T, strict=True)}
-        return {"key": _signed(keys), **parts, "n": many}
 
-    schema = "key long, " + ", ".join(f"{name} long" for name in _PARTS) + ", n long"
-    return frequent(_scan(docs, emit_phrases, schema), "key", *_PARTS)
+def candidate_phrases(docs: DataFrame, frequent_words: DataFrame, min_count: int) -> DataFrame:
+    """Every frequent phrase: its ``key`` and the hashes of its words, 0 behind the last."""
+    known = KeyFilter(frequent_words)
+    wanted = stored(frequent_keys(docs, known, 2, min_count), "frequent_phrases")
+    for length in range(3, MAX_WORDS + 1):
+        known.add(KeyFilter(wanted))
+        wanted = wanted.union(stored(frequent_keys(docs, known, length, min_count), "frequent_phrases"))
+    found = stored(words_of_phrases(docs, known, wanted), "phrase_candidates")
+    missing = wanted.join(found, "key", "left_anti")
+    if missing.isEmpty():
+        return found
+    return found.union(stored(words_of_phrases(docs, known, missing, part_step=0), "phrase_candidates"))
 
 
 def count_phrases(docs: DataFrame, candidates: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -211,7 +223,7 @@ def collocations(
     """The strongest phrases of each language, ranked; ``docs`` has ``text`` and ``lang``."""
     all_words = stored(count_words(docs), "word_counts")
     words = all_words.where(F.col("n") >= min_count)
-    candidates = stored(candidate_phrases(docs, words, min_count), "phrase_candidates")
+    candidates = candidate_phrases(docs, words, min_count)
     counted = count_phrases(docs, candidates, trie_phrases).where(F.col("n") >= min_count)
     phrases = stored(_with_words(counted, words), "phrases")
     left = drop_inner_phrases(score_phrases(phrases, words))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.llm import phrases
 from cardwatch.llm.phrase_trie import build_trie, words_in_chunks
@@ -59,6 +60,31 @@ def test_collocations_equal_plain_counting(spark, texts, trie_phrases):
     assert sorted(map(tuple, found.collect())) == plain_collocations(texts, 5, 50)
 
 
+@pytest.mark.parametrize("parts", [4, 16])
+def test_the_words_of_a_phrase_are_sent_once_however_many_parts_hold_it(spark, monkeypatch, parts):
+    sent, scan = [], phrases._scan
+
+    def watched(docs, emit, schema):
+        found = scan(docs, emit, schema)
+        if "w1" in schema:
+            sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(phrases, "_scan", watched)
+    rows = [("one two three four five. six seven", "en", i, "x") for i in range(parts * 10)]
+    found = phrases.collocations(spark.createDataFrame(rows, SCHEMA).repartition(parts, "RANK"), min_count=5)
+    assert {r.phrase for r in found.collect()} == {"one two three four", "two three four five", "six seven"}
+    assert sent == [4 + 3 + 2 + 1]
+
+
+def test_no_phrase_is_lost_when_rows_move_between_passes(spark):
+    anywhere = F.udf(lambda: random.randrange(1 << 30), "int").asNondeterministic()
+    rows = [(f"left{i} right{i}. " * 6, "en", 1, "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("place", anywhere()).repartition(8, "place")
+    found = phrases.collocations(docs, min_count=5)
+    assert sorted(map(tuple, found.collect())) == plain_collocations([r[:2] for r in rows], 5, 2000)
+
+
 def test_tables_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("one two", "en", 1, "x")], SCHEMA)
     assert phrases.collocations(docs).count() == phrases.collocations(docs.limit(0)).count() == 0
