@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.columns import let, read_table, without
-from cardwatch.llm.repeats import ROW_KEY, attach_places, later_copies, with_row_key
+from cardwatch.llm.repeats import ROW_KEY, later_copies, with_row_key
 
 RUN = 3
 LONG_RUN = 8
 MAX_WORDS = 12
 MIN_CHARS = 40
 REACH = 3
+PLACE_BITS = 32  # a run's place is its first sentence and, in the low bits, its length
 
 
 def sentences(text: Column, max_words: int = MAX_WORDS) -> Column:
@@ -73,7 +74,7 @@ def remove_repeated_spans(
     def runs(hashed: Column) -> Column:
         def of_length(i: Column, length: int) -> Column:
             return F.struct(
-                F.struct(i.alias("first"), F.lit(length).alias("length")).alias("place"),
+                (F.shiftleft(i.cast("long"), PLACE_BITS) + length).alias("place"),
                 F.xxhash64(*[F.get(hashed, i + k)["hash"] for k in range(length)]).alias("hash"),
             )
 
@@ -93,11 +94,15 @@ def remove_repeated_spans(
         ),
     )
     spans = keyed.select(
-        *ROW_KEY, F.col(doc_id).alias("doc"), F.inline(let(hashed, lambda h: F.when(F.size(h) >= run, runs(h))))
+        *ROW_KEY, F.col(doc_id).alias("doc"), let(hashed, lambda h: F.when(F.size(h) >= run, runs(h))).alias("spans")
     )
-    found = attach_places(keyed, later_copies(spans))
+    found = keyed.join(later_copies(spans), list(ROW_KEY), "left")
 
-    covered = F.flatten(F.transform("__places", lambda p: F.sequence(p["first"], p["first"] + p["length"] - 1)))
+    def sentences_at(place: Column) -> Column:
+        first = F.shiftright(place, PLACE_BITS).cast("int")
+        return F.sequence(first, first + place.bitwiseAND((1 << PLACE_BITS) - 1).cast("int") - 1)
+
+    covered = F.flatten(F.transform("__places", sentences_at))
     rest = let(
         sentences(F.col(text), max_words),
         lambda all_: let(

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.llm import (
-    bpe, decontamination, line_dedup, lm_score, ngram_join, quality_rules, sharding, span_dedup, toxicity, warc,
+    bpe, decontamination, line_dedup, lm_score, ngram_join, quality_rules, repeats, sharding, span_dedup, toxicity, warc,
 )
 from cardwatch.llm.columns import read_table
 from cardwatch.llm.components import components
@@ -240,6 +240,31 @@ def test_span_dedup_finds_passages_at_any_offset_in_unpunctuated_text(spark):
         assert got[50 + i].startswith(prose(6050 + i, 20 + (50 + i) % 13)) and got[50 + i].endswith(prose(7050 + i, 30))
 
 
+@pytest.mark.parametrize("filter_keys", [repeats.FILTER_KEYS, 7])
+def test_only_spans_that_repeat_are_sent_with_their_places(spark, monkeypatch, filter_keys):
+    sent, stored = [], repeats.stored
+
+    def watched(df, name):
+        found = stored(df, name)
+        if name == "maybe_repeated_spans":
+            sent.append(found.select(F.explode("spans")).count())
+        return found
+
+    monkeypatch.setattr(repeats, "stored", watched)
+    rnd = random.Random(3)
+    hashes = [rnd.getrandbits(64) - (1 << 63) for _ in range(500)]
+    docs = [(doc, -doc, doc * 7, [(place, rnd.choice(hashes)) for place in range(rnd.randrange(12))] or None) for doc in range(60)]
+    schema = "doc long, __id_hash long, __text_hash long, spans array<struct<place: long, hash: long>>"
+    found = repeats.later_copies(spark.createDataFrame([*docs, docs[-1]], schema), filter_keys)
+
+    places = {(doc, place): h for doc, _, _, spans in docs for place, h in spans or []}
+    firsts = {h: place for place, h in sorted(places.items(), reverse=True)}
+    later = {place for place, h in places.items() if firsts[h] != place}
+    assert sorted((-r["__id_hash"], p) for r in found.collect() for p in r["__places"]) == sorted(later)
+    many = Counter(h for _, _, _, spans in [*docs, docs[-1]] for _, h in spans or [])
+    assert sent == [sum(n for n in many.values() if n > 1)]
+
+
 def test_archives_give_back_every_page(spark, scratch):
     long = "é漢\r\n\r\nWARC/1.1\r\n" * 400
     pages = [(1, "http://a\r\nX: y", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, None, long), (7, "u", "")]
