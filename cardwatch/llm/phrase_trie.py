@@ -24,6 +24,7 @@ MAX_WORDS = 4
 DIGITS = 1 << 11
 TRIE_PHRASES = DIGITS * DIGITS // MAX_WORDS // 2  # their words always have a number of two digits
 CHUNK_BYTES = 1 << 21
+PACKED_WORDS = 1 << 7
 _TRIES = 64
 NO_LANGUAGE = "und"
 
@@ -106,12 +107,31 @@ def words_in_chunks(texts: Iterable[tuple[str | None, str | None]], chunk_bytes:
     yield from flush()
 
 
-def phrase_keys(words: np.ndarray) -> np.ndarray:
-    """One hash per phrase; ``words`` has a column per word, 0 behind the last."""
-    key = np.zeros(len(words), np.uint64)
-    for column in words.T:
-        key = np.where(column == 0, key, mix(key * _BASE + column))
-    return key
+def pack_words(words: Words, wanted: np.ndarray) -> list[bytes]:
+    """The hashes of the wanted words that stand next to each other, with a 0 behind each such run.
+
+    Each part ends behind a run and holds about ``PACKED_WORDS`` hashes.
+    """
+    pairs = wanted[:-1] & wanted[1:] & words.follows()
+    onward = np.append(pairs, False)
+    at = np.flatnonzero(onward | np.append(False, pairs))
+    keys = np.insert(words.keys[at], np.flatnonzero(~onward[at]) + 1, 0)
+    breaks = np.flatnonzero(keys == 0) + 1
+    cuts = breaks[np.flatnonzero(np.diff(breaks // PACKED_WORDS))]
+    return [part.tobytes() for part in np.split(keys, cuts) if len(part)]
+
+
+def unpack_words(parts: Iterable[bytes]) -> Words:
+    """The packed words, each run as a piece; their bytes are gone."""
+    keys = np.frombuffer(b"".join(parts), np.uint64)
+    there = keys != 0
+    none = np.zeros(0, np.int64)
+    return Words(b"", keys[there], np.cumsum(~there)[there], none, none)
+
+
+def longer_keys(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases, from those without the last word (0 for none) and the last word's own."""
+    return mix(keys * _BASE + words)
 
 
 @dataclass

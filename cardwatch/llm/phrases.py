@@ -1,8 +1,11 @@
 """Phrases whose words occur together far more often than apart, per language.
 
+The texts are cut into words twice: to count the words, and to store the hashes
+of the frequent ones in their order.  All later passes read these hashes.
+
 Counting goes by candidates.  A phrase can only be frequent if all its shorter
-parts are, so one pass over the texts for each length narrows the candidates
-down, from frequent words to phrases of four.  What a pass has to know of those
+parts are, so one pass for each length narrows the candidates down, from
+frequent words to phrases of four.  What a pass has to know of those
 before fits into a bitmap of fixed size; keys that share a bit can only add
 candidates, never lose one.
 
@@ -14,7 +17,7 @@ this part lacks, as when rows moved between passes, are then sent from everywher
 The candidates are then packed into double-array tries of bounded size.  Each
 is sent to all tasks, which move every position of their texts through it
 together and add up how often each phrase was reached.  More candidates mean
-more tries, and each trie reads the texts once.
+more tries, and each trie reads the stored words once.
 
 A phrase's score is the better bound of its weakest cut: twice its own count
 against the counts of both parts, in parts per million.  A phrase that mostly
@@ -36,10 +39,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.columns import read_table
-from cardwatch.llm.phrase_trie import MAX_WORDS, TRIE_PHRASES, Words, build_trie, phrase_keys, words_in_chunks
+from cardwatch.llm.phrase_trie import (
+    MAX_WORDS, TRIE_PHRASES, Words, build_trie, longer_keys, pack_words, unpack_words, words_in_chunks,
+)
 from cardwatch.llm.storage import stored
 
 FILTER_BITS = 27
+CHUNK_ROWS = 1 << 11  # of packed words
 PART_STEP = 0x9E3779B1  # odd, so that a key has another bit in each part of the texts
 MIN_COUNT = 30
 INSIDE_PERCENT = 80
@@ -48,7 +54,7 @@ PHRASES_PER_LANGUAGE = 2000
 _PARTS = [f"w{i + 1}" for i in range(MAX_WORDS)]
 
 
-def _scan(docs: DataFrame, emit: Callable[[str, Words], dict[str, np.ndarray | list]], schema: str) -> DataFrame:
+def _scan_texts(docs: DataFrame, emit: Callable[[str, Words], dict[str, np.ndarray | list]], schema: str) -> DataFrame:
     """What ``emit`` finds in the words of all texts, some megabytes of one language at a time."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +68,17 @@ def _scan(docs: DataFrame, emit: Callable[[str, Words], dict[str, np.ndarray | l
     return docs.select(F.col("lang").cast("string"), "text").mapInArrow(scan, schema)
 
 
+def _scan(runs: DataFrame, emit: Callable[[Words], dict[str, np.ndarray | list]], schema: str) -> DataFrame:
+    """What ``emit`` finds in the frequent words of all texts, some megabytes at a time."""
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, CHUNK_ROWS):
+                yield pa.RecordBatch.from_pydict(emit(unpack_words(batch["words"][first : first + CHUNK_ROWS].to_pylist())))
+
+    return runs.mapInArrow(scan, schema)
+
+
 def _signed(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.uint64).view(np.int64)
 
@@ -94,69 +111,81 @@ def count_words(docs: DataFrame) -> DataFrame:
         texts = [words.data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
         return {"lang": [language] * len(keys), "word": pa.array(texts, pa.binary()).cast(pa.string()), "key": _signed(keys), "n": many}
 
-    found = _scan(docs, emit, "lang string, word string, key long, n long")
+    found = _scan_texts(docs, emit, "lang string, word string, key long, n long")
     return found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
+def frequent_runs(docs: DataFrame, known: KeyFilter) -> DataFrame:
+    """The hashes of all known words that stand next to each other, packed into ``words``."""
+    known_words = docs.sparkSession.sparkContext.broadcast(known)
+    return _scan_texts(docs, lambda language, words: {"words": pa.array(pack_words(words, known_words.value.holds(words.keys)), pa.binary())}, "words binary")
+
+
 def _phrases(words: Words, known: KeyFilter, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 2 to ``longest``, the phrases whose shorter parts are all known: their words and keys."""
-    shorter = known.holds(words.keys)
+    """For each length from 2 to ``longest``, the phrases whose shorter parts are all known: first words and keys."""
+    follows = words.follows()
+    keys = longer_keys(np.uint64(0), words.keys)
+    shorter = np.ones(len(keys), bool)
     for length in range(2, longest + 1):
-        at = np.flatnonzero(shorter[:-1] & shorter[1:] & words.follows())
-        phrases = np.zeros((len(at), MAX_WORDS), np.uint64)
-        for i in range(length):
-            phrases[:, i] = words.keys[at + i]
-        keys = phrase_keys(phrases[:, :length])
-        yield phrases, keys
-        shorter = np.zeros(len(words.keys), bool)
-        shorter[at] = known.holds(keys)
+        if length > 2:
+            shorter = np.zeros(len(keys), bool)
+            shorter[at] = known.holds(keys[at])
+        at = np.flatnonzero(shorter[:-1] & shorter[1:] & follows)
+        keys[at] = longer_keys(keys[at], words.keys[at + length - 1])
+        yield at, keys[at]
 
 
-def frequent_keys(docs: DataFrame, known: KeyFilter, length: int, min_count: int) -> DataFrame:
+def frequent_keys(runs: DataFrame, known: KeyFilter, length: int, min_count: int) -> DataFrame:
     """The frequent phrases of one length: ``key``, and the ``part`` of the texts where it was counted most."""
-    known_parts = docs.sparkSession.sparkContext.broadcast(known)
+    known_parts = runs.sparkSession.sparkContext.broadcast(known)
 
-    def emit(language: str, words: Words) -> dict:
+    def emit(words: Words) -> dict:
         *_, (_, keys) = _phrases(words, known_parts.value, length)
         keys, many = np.unique(keys, return_counts=True)
         return {"key": _signed(keys), "n": many}
 
-    found = _scan(docs, emit, "key long, n long").withColumn("part", F.spark_partition_id())
+    found = _scan(runs, emit, "key long, n long").withColumn("part", F.spark_partition_id())
     counted = found.groupBy("key").agg(F.sum("n").alias("n"), F.max_by("part", "n").alias("part"))
     return counted.where(F.col("n") >= min_count).select("key", "part")
 
 
-def words_of_phrases(docs: DataFrame, known: KeyFilter, wanted: DataFrame, part_step: int = PART_STEP) -> DataFrame:
+def words_of_phrases(runs: DataFrame, known: KeyFilter, wanted: DataFrame, part_step: int = PART_STEP) -> DataFrame:
     """``key`` and word hashes of the wanted phrases, each from its own part of the texts, or from all if the step is 0."""
     in_part = F.col("key").bitwiseXOR(F.col("part").cast("long") * F.lit(part_step).cast("long"))
-    filters = docs.sparkSession.sparkContext.broadcast((known, KeyFilter(wanted.select(in_part.alias("key")))))
+    filters = runs.sparkSession.sparkContext.broadcast((known, KeyFilter(wanted.select(in_part.alias("key")))))
 
-    def emit(language: str, words: Words) -> dict:
+    def emit(words: Words) -> dict:
         known, sent_here = filters.value
-        phrases, keys = map(np.concatenate, zip(*_phrases(words, known, MAX_WORDS), strict=True))
-        here = sent_here.holds(keys ^ np.uint64(TaskContext.get().partitionId() * part_step))
-        keys, first = np.unique(keys[here], return_index=True)
-        return {"key": _signed(keys)} | {name: _signed(column) for name, column in zip(_PARTS, phrases[here][first].T, strict=True)}
-
-    found = _scan(docs, emit, "key long, " + ", ".join(f"{name} long" for name in _PARTS))
+        found = []
+        for length, (at, keys) in enumerate(_phrases(words, known, MAX_WORDS), 2):
+            here = sent_here.holds(keys ^ np.uint64(TaskContext.get().partitionId() * part_step))
+            keys, first = np.unique(keys[here], return_index=True)
+            first = at[here][first]
+            found.append([keys, *(words.keys[first + i] if i < length else np.zeros_like(keys) for i in range(MAX_WORDS))])
+        columns = map(np.concatenate, zip(*found, strict=True))
+        return {name: _signed(column) for name, column in zip(["key", *_PARTS], columns, strict=True)}
+
+    found = _scan(runs, emit, "key long, " + ", ".join(f"{name} long" for name in _PARTS))
     return found.distinct().join(wanted.select("key"), "key", "left_semi")
 
 
-def candidate_phrases(docs: DataFrame, frequent_words: DataFrame, min_count: int) -> DataFrame:
-    """Every frequent phrase: its ``key`` and the hashes of its words, 0 behind the last."""
-    known = KeyFilter(frequent_words)
-    wanted = stored(frequent_keys(docs, known, 2, min_count), "frequent_phrases")
+def candidate_phrases(runs: DataFrame, known: KeyFilter, min_count: int) -> DataFrame:
+    """Every frequent phrase: its ``key`` and the hashes of its words, 0 behind the last.
+
+    ``known`` holds the frequent words, and then also the phrases.
+    """
+    wanted = stored(frequent_keys(runs, known, 2, min_count), "frequent_phrases")
     for length in range(3, MAX_WORDS + 1):
         known.add(KeyFilter(wanted))
-        wanted = wanted.union(stored(frequent_keys(docs, known, length, min_count), "frequent_phrases"))
-    found = stored(words_of_phrases(docs, known, wanted), "phrase_candidates")
+        wanted = wanted.union(stored(frequent_keys(runs, known, length, min_count), "frequent_phrases"))
+    found = stored(words_of_phrases(runs, known, wanted), "phrase_candidates")
     missing = wanted.join(found, "key", "left_anti")
     if missing.isEmpty():
         return found
-    return found.union(stored(words_of_phrases(docs, known, missing, part_step=0), "phrase_candidates"))
+    return found.union(stored(words_of_phrases(runs, known, missing, part_step=0), "phrase_candidates"))
 
 
-def count_phrases(docs: DataFrame, candidates: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
+def count_phrases(runs: DataFrame, candidates: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """How often each candidate occurs: ``candidates`` with ``n``."""
     tries = -(-candidates.count() // trie_phrases)
     share = F.pmod(F.xxhash64("key"), F.lit(max(1, tries)))
@@ -165,14 +194,14 @@ def count_phrases(docs: DataFrame, candidates: DataFrame, trie_phrases: int = TR
         own = candidates.where(share == number).toArrow()  # about trie_phrases rows
         keys = own["key"].to_numpy()
         phrases = np.stack([own[name].to_numpy().view(np.uint64) for name in _PARTS], axis=1)
-        trie = docs.sparkSession.sparkContext.broadcast((keys, build_trie(phrases)))
+        trie = runs.sparkSession.sparkContext.broadcast((keys, build_trie(phrases)))
 
-        def emit(language: str, words: Words, trie=trie) -> dict:
+        def emit(words: Words, trie=trie) -> dict:
             keys, automaton = trie.value
             many = automaton.count(words)
             return {"key": keys[many > 0], "n": many[many > 0]}
 
-        counted = counted.union(_scan(docs, emit, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+        counted = counted.union(_scan(runs, emit, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     return candidates.join(counted, "key")
 
 
@@ -223,8 +252,10 @@ def collocations(
     """The strongest phrases of each language, ranked; ``docs`` has ``text`` and ``lang``."""
     all_words = stored(count_words(docs), "word_counts")
     words = all_words.where(F.col("n") >= min_count)
-    candidates = candidate_phrases(docs, words, min_count)
-    counted = count_phrases(docs, candidates, trie_phrases).where(F.col("n") >= min_count)
+    known = KeyFilter(words)
+    runs = stored(frequent_runs(docs, known), "frequent_runs")
+    candidates = candidate_phrases(runs, known, min_count)
+    counted = count_phrases(runs, candidates, trie_phrases).where(F.col("n") >= min_count)
     phrases = stored(_with_words(counted, words), "phrases")
     left = drop_inner_phrases(score_phrases(phrases, words))
     # Each share of a language first ranks its own phrases, so that no task sorts them all.

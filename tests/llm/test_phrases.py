@@ -85,6 +85,19 @@ def test_no_phrase_is_lost_when_rows_move_between_passes(spark):
     assert sorted(map(tuple, found.collect())) == plain_collocations([r[:2] for r in rows], 5, 2000)
 
 
+def test_texts_are_read_twice_however_many_passes_follow(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(text):
+        read.add(1)
+        return text
+
+    rows = [("one two three four five. six seven", "en", i, "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("text", F.udf(watched, "string").asNondeterministic()("text"))
+    assert phrases.collocations(docs, min_count=5, trie_phrases=3).count() == 3
+    assert read.value == 2 * len(rows)
+
+
 def test_tables_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("one two", "en", 1, "x")], SCHEMA)
     assert phrases.collocations(docs).count() == phrases.collocations(docs.limit(0)).count() == 0
